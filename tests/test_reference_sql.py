@@ -1,0 +1,18 @@
+"""Each job with reference SQL returns the same rows as that SQL over the same landings."""
+
+import pytest
+
+from ordersmith import jobs
+from ordersmith.plans.sql import reference_queries
+from tests.compare import assert_same_rows, duckdb_result
+from tests.conftest import data_root
+
+REFERENCE = reference_queries()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_job_matches_reference_sql(spark, name, folder):
+    source = f"{data_root()}/{folder}"
+    job = getattr(jobs, name)
+    assert_same_rows(job(spark, source), duckdb_result(source, REFERENCE[name]))
