@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: Column | str) -> Column:
@@ -20,6 +24,12 @@ def remove_spaces(c: Column | str) -> Column:
     return F.replace(_col(c), F.lit(" "), F.lit(""))
 
 
+@F.pandas_udf(T.StringType())
+def nfc(s: pd.Series) -> pd.Series:
+    """Unicode NFC form (composed accents), one Arrow batch at a time."""
+    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+
 def city_key(c: Column | str) -> Column:
     """Spelling-insensitive key of a city name.
 
@@ -27,6 +37,6 @@ def city_key(c: Column | str) -> Column:
     outer whitespace removed, so composed and decomposed accents, case and
     spacing no longer tell two spellings apart.
     """
-    folded = F.lower(F.unicode_normalize(_col(c), "NFC"))
+    folded = F.lower(nfc(_col(c)))
     squeezed = F.regexp_replace(folded, r"\s+", " ")
     return F.regexp_replace(squeezed, r"^ | $", "")

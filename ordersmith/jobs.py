@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersmith import config
 from ordersmith.inputs import Inputs
-from ordersmith.plans import cleaning, marts, quality, reports
+from ordersmith.plans import analytics, cleaning, marts, profiling, quality, reports
+from ordersmith.schemas import RAW_SCHEMAS
+from ordersmith.session import fresh_folder
+from ordersmith.sources.tables import read_table, write_table
 
 
 # ---------------------------------------------------------------- cleaners
@@ -199,3 +202,140 @@ def issues_log(
     as_of: str | None = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     return reports.issues_log(_summary(Inputs(spark, source_dir), run_ts, as_of))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def monthly_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_revenue_by_state(order_facts_by_purchase_month(spark, source_dir))
+
+
+def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.category_monthly_sales(i.items, i.orders, i.products)
+
+
+def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.seller_performance(i.sellers, i.items, i.orders)
+
+
+def top_sellers_by_value(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.top_sellers_by_value(i.sellers, i.items, k)
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    return analytics.top_products_per_category(items_with_products(spark, source_dir), k)
+
+
+def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.delivery_performance_by_state(i.orders, i.customers)
+
+
+def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.order_status_funnel(Inputs(spark, source_dir).orders)
+
+
+def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_type_mix(Inputs(spark, source_dir).payments)
+
+
+def customer_status_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_status_by_state(customer_summary(spark, source_dir))
+
+
+def repeat_purchase_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.repeat_purchase_distribution(i.orders, i.customers_by_account)
+
+
+def approx_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_product_reach(line_item_facts(spark, source_dir))
+
+
+def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_delivery_quantiles(order_facts(spark, source_dir))
+
+
+def approx_monthly_active_persons(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.approx_monthly_active_persons(i.orders, i.customers_by_account)
+
+
+def heavy_hitter_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.heavy_hitter_sellers(Inputs(spark, source_dir).items)
+
+
+def sampled_order_audit(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return analytics.sampled_order_audit(order_facts_include_unpaid(spark, source_dir), fraction, seed)
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def _raw_all(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    i = Inputs(spark, source_dir)
+    return {t: i.raw(t) for t in RAW_SCHEMAS}
+
+
+def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.raw_column_profile(_raw_all(spark, source_dir))
+
+
+def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.approx_column_profile(_raw_all(spark, source_dir))
+
+
+def status_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.status_vocabulary(Inputs(spark, source_dir).raw_orders)
+
+
+def invalid_state_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return profiling.invalid_state_codes(i.raw_customers, i.raw_sellers)
+
+
+def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return profiling.city_spelling_variants(i.customers, i.sellers)
+
+
+def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.duplicate_key_report(_raw_all(spark, source_dir))
+
+
+def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return profiling.orphan_report(
+        quality.orders_without_items(i.orders, i.items),
+        quality.items_without_order(i.items, i.orders),
+        quality.items_without_product(i.items, i.products),
+        quality.payments_without_order(i.payments, i.orders),
+    )
+
+
+def orders_lost_to_customer_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return profiling.orders_lost_to_customer_dedup(i.orders, i.customers, i.raw_customers)
+
+
+def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return profiling.untranslated_categories(i.raw_products, i.raw_category_translation, i.items)
+
+
+def cleaning_reject_counts(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write each raw table's rejected rows with their reason, then count them per reason.
+
+    The counts are read back from the written quarantine tables, so they
+    describe exactly what was written.
+    """
+    root = output_root or fresh_folder(spark, "quarantine")
+    written = {}
+    for table, rejected in profiling.quarantine(_raw_all(spark, source_dir)).items():
+        write_table(rejected, root, "quarantine", table)
+        written[table] = read_table(spark, root, "quarantine", table)
+    return profiling.reject_counts(written)

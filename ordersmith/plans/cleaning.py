@@ -37,13 +37,17 @@ ORDER_TIMESTAMPS = (
 )
 
 
-def name_order_columns(raw_orders: DataFrame) -> DataFrame:
-    """Give the positional order columns their names and types, dropping id-less and header rows."""
+def name_order_columns(raw_orders: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
+    """Give the positional order columns their names and types, dropping id-less and header rows.
+
+    Columns named in `carry` pass through unchanged after the order columns.
+    """
     named = raw_orders.select(
         F.col("col0").alias("order_id"),
         F.col("col1").alias("customer_id"),
         F.lower(remove_spaces("col2")).alias("order_status"),
         *[parse_timestamp(f"col{i + 3}").alias(name) for i, name in enumerate(ORDER_TIMESTAMPS)],
+        *carry,
     )
     return named.where(
         F.col("order_id").isNotNull() & (F.col("order_id") != F.lit(config.ORDERS_HEADER_ID))
