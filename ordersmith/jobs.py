@@ -10,10 +10,14 @@ folder of the session's shared checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersmith import config
 from ordersmith.inputs import Inputs
-from ordersmith.plans import analytics, cleaning, marts, profiling, quality, reports
+from ordersmith.plans import analytics, cleaning, marts, pipeline, profiling, quality, reports
+from ordersmith.sources.catalog import evolve_and_append, register_raw_tables as register_raw
+from ordersmith.sources.csv_landing import write_csv_landing
+from ordersmith.sources.raw import raw_path, read_raw
 from ordersmith.schemas import RAW_SCHEMAS
 from ordersmith.session import fresh_folder
 from ordersmith.sources.tables import read_table, write_table
@@ -339,3 +343,113 @@ def cleaning_reject_counts(spark: SparkSession, source_dir: str, output_root: st
         write_table(rejected, root, "quarantine", table)
         written[table] = read_table(spark, root, "quarantine", table)
     return profiling.reject_counts(written)
+
+
+# ---------------------------------------------------------------- whole runs
+
+
+def business_transformations_run(
+    spark: SparkSession,
+    source_dir: str,
+    output_root: str | None = None,
+    as_of: str | None = config.DEFAULT_AS_OF,
+    run_ts: str | None = config.DEFAULT_RUN_TS,
+) -> DataFrame:
+    """Clean the raw landings into the clean zone, then run the business stage on them."""
+    root = output_root or fresh_folder(spark, "business-run")
+    clean = pipeline.run_cleaning(spark, source_dir, root)
+    return pipeline.business_stage(spark, root, as_of, run_ts, clean=clean)
+
+
+def daily_run(
+    spark: SparkSession,
+    source_dir: str,
+    output_root: str | None = None,
+    as_of: str | None = config.DEFAULT_AS_OF,
+    run_ts: str | None = config.DEFAULT_RUN_TS,
+) -> DataFrame:
+    root = output_root or fresh_folder(spark, "daily-run")
+    return pipeline.daily_run(spark, source_dir, root, as_of, run_ts)
+
+
+class RunStopped(RuntimeError):
+    """Raised by a progress hook to stop a run part-way."""
+
+
+def rerun_after_stop(
+    spark: SparkSession,
+    source_dir: str,
+    stop_after_tables: int = 10,
+    output_root: str | None = None,
+    as_of: str | None = config.DEFAULT_AS_OF,
+    run_ts: str | None = config.DEFAULT_RUN_TS,
+) -> DataFrame:
+    """Stop a daily run after some tables were written, run it again, and count every output table."""
+    root = output_root or fresh_folder(spark, "rerun")
+    written = []
+
+    def stop_part_way(zone: str, table: str) -> None:
+        written.append((zone, table))
+        if len(written) >= stop_after_tables:
+            raise RunStopped(f"stopped after writing {zone}.{table}")
+
+    try:
+        pipeline.daily_run(spark, source_dir, root, as_of, run_ts, progress=stop_part_way)
+    except RunStopped:
+        pass
+    pipeline.daily_run(spark, source_dir, root, as_of, run_ts)
+    return pipeline.output_row_counts(spark, root)
+
+
+def quality_history(
+    spark: SparkSession,
+    source_dir: str,
+    output_root: str | None = None,
+    days: tuple[str, ...] = ("2024-03-01", "2024-03-02"),
+) -> DataFrame:
+    """Run the business stage once per day on the same clean tables; return the summary history."""
+    root = output_root or fresh_folder(spark, "history")
+    clean = pipeline.run_cleaning(spark, source_dir, root)
+    for day in days:
+        pipeline.business_stage(spark, root, as_of=day, run_ts=f"{day} 00:00:00", clean=clean)
+    return read_table(spark, root, config.ISSUES_ZONE, pipeline.SUMMARY_TABLE).select(*reports.SUMMARY_COLUMNS, "job_run_timestamp")
+
+
+# ---------------------------------------------------------------- sources and catalog
+
+
+def raw_csv_ingest(spark: SparkSession, source_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Land the seven raw tables as CSV folders, read them back with declared schemas and register them.
+
+    Returns the number of rows read back per table.
+    """
+    root = landing_root or fresh_folder(spark, "csv-landing")
+    counts = []
+    paths = {}
+    for table in RAW_SCHEMAS:
+        path = write_csv_landing(Inputs(spark, source_dir).raw(table), f"{root}/{table}")
+        paths[table] = path
+        back = read_raw(spark, path, table, fmt="csv", header=True)
+        counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
+    register_raw(spark, paths, fmt="csv", zone=config.RAW_ZONE)
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def register_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register every raw landing of source_dir in the raw zone; list each column and its type."""
+    paths = {t: raw_path(source_dir, t) for t in RAW_SCHEMAS}
+    return register_raw(spark, paths, fmt="parquet", zone=config.RAW_ZONE)
+
+
+def evolve_schema_on_write(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write clean sellers without their zip column, then append them with it, evolving the catalog entry."""
+    root = output_root or fresh_folder(spark, "evolve")
+    sellers = Inputs(spark, source_dir).sellers
+    batch_a = sellers.select("seller_id", "seller_city", "seller_state")
+    name = "sellers_evolving"
+    path = write_table(batch_a, root, config.CLEAN_ZONE, name)
+    evolve_and_append(sellers, config.CLEAN_ZONE, name, path)
+    return spark.table(f"{config.CLEAN_ZONE}.{name}")

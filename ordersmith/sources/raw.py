@@ -37,8 +37,9 @@ def read_raw(
             spark.read.schema(schema)
             .option("header", header)
             .option("mode", "PERMISSIVE")
-            .option("multiLine", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     raise ValueError(f"unsupported raw format {fmt!r}")
