@@ -453,3 +453,11 @@ def evolve_schema_on_write(spark: SparkSession, source_dir: str, output_root: st
     path = write_table(batch_a, root, config.CLEAN_ZONE, name)
     evolve_and_append(sellers, config.CLEAN_ZONE, name, path)
     return spark.table(f"{config.CLEAN_ZONE}.{name}")
+
+
+def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order rows that arrived after a newer purchase, with how late they were."""
+    from ordersmith.schemas import RAW_ORDERS
+    from ordersmith.streaming.lateness import late_order_arrivals as late
+
+    return late(spark.read.schema(RAW_ORDERS).parquet(raw_path(source_dir, "raw_orders")))

@@ -193,9 +193,12 @@ def repeat_purchase_distribution(orders: DataFrame, accounts: DataFrame) -> Data
     return people.groupBy("n_orders").agg(F.count(F.lit(1)).alias("persons"))
 
 
-# Relative standard deviation of the HyperLogLog++ estimates: 1% keeps 99% of
-# estimates well within 5% of the exact count.
-APPROX_RSD = 0.01
+# Relative standard deviation of per-group HyperLogLog++ sketches. 2% (4,096
+# registers, about 5 KB per group and column) keeps 99.7% of estimates within
+# 5% and all within 10%; small groups fall in the sketch's linear-counting
+# range and come out nearly exact. A tighter 1% would quadruple the buffer of
+# every group, which dominates when there are many small groups.
+APPROX_RSD = 0.02
 
 
 def approx_product_reach(line_facts: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
