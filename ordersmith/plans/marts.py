@@ -66,12 +66,26 @@ def _period(as_of: str | None, period: str) -> dict[str, Column]:
     return {"year": F.year(day), "month": F.month(day)}
 
 
+def order_product_lines(items: DataFrame) -> DataFrame:
+    """Lines summed per (order, product): exact amount due and lines with a line number.
+
+    Lines are hash-partitioned by order_id once; this roll-up, the per-order
+    roll-up below and every join on order_id then reuse that partitioning,
+    so the line table is shuffled a single time for a whole fact table.
+    """
+    return (
+        items.repartition("order_id")
+        .groupBy("order_id", "product_id")
+        .agg(F.sum(cents("total_price")).alias("due"), F.count("order_item_id").alias("n_items"))
+    )
+
+
 def order_line_summary(items: DataFrame) -> DataFrame:
-    """Per order: exact amount due, lines with a line number, distinct products."""
-    return items.groupBy("order_id").agg(
-        F.sum(cents("total_price")).alias("due"),
-        F.count("order_item_id").alias("total_items_count"),
-        F.count_distinct("product_id").alias("unique_products_count"),
+    """Per order: exact amount due, lines with a line number, distinct (non-NULL) products."""
+    return order_product_lines(items).groupBy("order_id").agg(
+        F.sum("due").alias("due"),
+        F.sum("n_items").cast("bigint").alias("total_items_count"),
+        F.count("product_id").alias("unique_products_count"),
     )
 
 
@@ -140,7 +154,9 @@ def line_item_facts(
     still count in the order's total.
     """
     core = _order_fact_core(orders, customers, items, payments, include_unpaid=False)
-    pairs = items.select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    # The inner join on product_id drops NULL products; no filter here, so the
+    # per-(order, product) roll-up is the very one the amounts come from.
+    pairs = order_product_lines(items).select("order_id", "product_id")
     prods = products.select("product_id", "product_category_name", "product_category_name_english").distinct()
     order_products = pairs.join(prods, "product_id", "inner")
     return core.join(order_products, "order_id", "inner").select(
