@@ -77,11 +77,30 @@ def raw_column_profile(raw: dict[str, DataFrame]) -> DataFrame:
     return _union(_profile_one(t, df, F.count_distinct) for t, df in raw.items())
 
 
+def _as_cells(table: str, df: DataFrame) -> DataFrame:
+    """One row per (column, value) of a table: the table unpivoted, values as text."""
+    cells = F.array(
+        *[F.struct(F.lit(f.name).alias("column_name"), _value(f).cast("string").alias("value")) for f in df.schema.fields]
+    )
+    return df.select(F.lit(table).alias("table_name"), F.inline(cells))
+
+
 def approx_column_profile(raw: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """As raw_column_profile, with HyperLogLog++ estimates instead of exact distinct counts."""
-    prof = _union(_profile_one(t, df, lambda c: F.approx_count_distinct(c, rsd)) for t, df in raw.items())
-    return prof.select(
-        "table_name", "column_name", "rows", "null_count", F.col("distinct_count").alias("approx_distinct")
+    """As raw_column_profile, with HyperLogLog++ estimates instead of exact distinct counts.
+
+    Tables are unpivoted to (column, value) cells and one sketch is kept per
+    column: each task sends one sketch per column through the shuffle,
+    however many rows it read. Row and NULL counts come from one plain
+    aggregation per table.
+    """
+    counts = _union(_profile_one(t, df, lambda c: F.lit(0)) for t, df in raw.items())
+    sketches = (
+        _union(_as_cells(t, df) for t, df in raw.items())
+        .groupBy("table_name", "column_name")
+        .agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    )
+    return counts.join(sketches, ["table_name", "column_name"], "inner").select(
+        "table_name", "column_name", "rows", "null_count", "approx_distinct"
     )
 
 
