@@ -1,5 +1,6 @@
 """Table-agnostic building blocks; every one takes column names as arguments."""
 
+from ordersmith.operators.aggregates import cap, differs, reconcile, total_by
 from ordersmith.operators.basic import (
     conform,
     fill_defaults,
@@ -11,7 +12,9 @@ from ordersmith.operators.dedupe import drop_exact_duplicates, keep_first
 from ordersmith.operators.joins import checked_broadcast, enrich, matching, orphans
 
 __all__ = [
+    "cap",
     "checked_broadcast",
+    "differs",
     "conform",
     "drop_exact_duplicates",
     "enrich",
@@ -21,5 +24,7 @@ __all__ = [
     "keep_first",
     "matching",
     "orphans",
+    "reconcile",
     "require",
+    "total_by",
 ]

@@ -18,6 +18,7 @@ from ordersmith.functions.money import nan_to_null
 from ordersmith.functions.text import remove_spaces, trim_spaces
 from ordersmith.functions.time import parse_timestamp
 from ordersmith.operators import (
+    cap,
     checked_broadcast,
     drop_exact_duplicates,
     fill_defaults,
@@ -186,8 +187,7 @@ def first_raw_orders(raw_orders: DataFrame, n: int = 1000) -> DataFrame:
     A repeatable cap for trial runs: a global top-n, which Spark plans as a
     per-partition top-n followed by a merge of at most n rows per partition.
     """
-    order = [F.col(f"col{i}").asc_nulls_last() for i in range(8)]
-    return raw_orders.orderBy(*order).limit(n)
+    return cap(raw_orders, n, [f"col{i}" for i in range(8)])
 
 
 def capped_clean_orders(raw_orders: DataFrame, n: int = 1000) -> DataFrame:

@@ -75,9 +75,11 @@ def _noop(zone: str, table: str) -> None:
     return None
 
 
-def _write(df: DataFrame, root: str, zone: str, name: str, progress: Progress, partition_by=()) -> DataFrame:
+def _write(
+    df: DataFrame, root: str, zone: str, name: str, progress: Progress, partition_by=(), cluster_by=()
+) -> DataFrame:
     """Overwrite a table, report it, and return it read back from storage (lineage cut)."""
-    write_table(df, root, zone, name, partition_by=partition_by)
+    write_table(df, root, zone, name, partition_by=partition_by, cluster_by=cluster_by)
     progress(zone, name)
     back = read_table(df.sparkSession, root, zone, name, schema=df.schema)
     return back.select(*df.columns)
@@ -158,13 +160,16 @@ def business_stage(
 
     facts = _write(
         marts.order_facts(orders, customers, items, payments, as_of=as_of),
-        root, CLEAN, "order_facts_table", progress, ("year", "month"),
+        root, CLEAN, "order_facts_table", progress, ("year", "month"), ("order_id",),
     )
     lines = _write(
         marts.line_item_facts(orders, customers, items, products, payments, as_of=as_of),
-        root, CLEAN, "order_line_item_facts_table", progress, ("year", "month"),
+        root, CLEAN, "order_line_item_facts_table", progress, ("year", "month"), ("order_id", "product_id"),
+    )
+    _write(
+        marts.customer_summary(facts, as_of=as_of),
+        root, CLEAN, "customer_summary_table", progress, ("customer_state",), ("customer_id",),
     )
-    _write(marts.customer_summary(facts, as_of=as_of), root, CLEAN, "customer_summary_table", progress, ("customer_state",))
     _write(marts.product_performance(lines), root, CLEAN, "product_performance_table", progress)
 
     counted = {

@@ -8,14 +8,12 @@ is judged the same way on every run.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith import config
-from ordersmith.functions.money import cents, to_money
-from ordersmith.operators import matching, orphans
+from ordersmith.functions.money import to_money
+from ordersmith.operators import matching, orphans, reconcile, total_by
 from ordersmith.schemas import ITEM_COLUMNS
 
 
@@ -41,12 +39,12 @@ def payments_without_order(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def item_totals_exact(items: DataFrame) -> DataFrame:
     """Amount due per order as an exact decimal: order_id, due."""
-    return items.groupBy("order_id").agg(F.sum(cents("total_price")).alias("due"))
+    return total_by(items, "order_id", "total_price", "due")
 
 
 def payment_totals_exact(payments: DataFrame) -> DataFrame:
     """Amount paid per order as an exact decimal: order_id, paid."""
-    return payments.groupBy("order_id").agg(F.sum(cents("payment_value")).alias("paid"))
+    return total_by(payments, "order_id", "payment_value", "paid")
 
 
 def item_totals(items: DataFrame) -> DataFrame:
@@ -77,19 +75,12 @@ def payment_mismatches(
     join between them needs no further shuffle. Orders without lines or without
     payments are not listed; the orders table is not consulted.
     """
-    tol = F.lit(Decimal(str(tolerance))).cast("decimal(18,2)")
-    due = item_totals_exact(items).where(F.col("due").isNotNull())
-    paid = payment_totals_exact(payments)
-    diff = F.abs(F.col("due") - F.col("paid"))
-    return (
-        due.join(paid, "order_id", "inner")
-        .where(diff > tol)
-        .select(
-            "order_id",
-            to_money("due").alias("calculated_total_oi"),
-            to_money("paid").alias("calculated_total_payments"),
-            to_money(diff).alias("difference"),
-        )
+    mismatched = reconcile(item_totals_exact(items), payment_totals_exact(payments), "order_id", "due", "paid", tolerance)
+    return mismatched.select(
+        "order_id",
+        to_money("due").alias("calculated_total_oi"),
+        to_money("paid").alias("calculated_total_payments"),
+        to_money("difference").alias("difference"),
     )
 
 

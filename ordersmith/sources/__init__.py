@@ -4,6 +4,7 @@ from ordersmith.sources.catalog import (
     evolve_and_append,
     register_raw_tables,
     register_table,
+    register_views,
 )
 from ordersmith.sources.raw import RAW_TABLES, load_raw, read_raw
 from ordersmith.sources.tables import read_table, table_path, write_table
@@ -16,6 +17,7 @@ __all__ = [
     "read_table",
     "register_raw_tables",
     "register_table",
+    "register_views",
     "table_path",
     "write_table",
 ]

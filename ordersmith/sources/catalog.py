@@ -90,3 +90,9 @@ def register_raw_tables(
             rows.append((table, field.name, pos, field.dataType.simpleString(), True))
     schema = "table_name string, column_name string, position int, data_type string, nullable boolean"
     return spark.createDataFrame(rows, schema)
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose DataFrames to SQL under the given names (session-scoped temporary views)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

@@ -22,16 +22,19 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     register: bool = True,
+    cluster_by: Sequence[str] = (),
 ) -> str:
     """Write a table as Snappy Parquet and (optionally) register it in the catalog.
 
     `overwrite` replaces the previous output of the table as a whole, so a
-    rerun after a failure leaves no partial table behind. Partitioned tables
-    are first hash-partitioned by their partition columns, so each task writes
-    into few folders instead of every task writing a file into every folder.
+    rerun after a failure leaves no partial table behind. A partitioned table
+    with `cluster_by` keys is range-partitioned by (partition columns, keys)
+    first: tasks get balanced slices from sampled bounds, a partition value
+    holding a large share of the rows (or the only value) is split across
+    many tasks, and each task writes into one or two partition folders.
     """
     path = table_path(root, zone, name)
-    writer_df = df.repartition(*partition_by) if partition_by else df
+    writer_df = df.repartitionByRange(*partition_by, *cluster_by) if partition_by and cluster_by else df
     writer = writer_df.write.mode(mode).option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -5,7 +5,6 @@ All ids, names and amounts below are made up for the tests.
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from ordersmith.plans import cleaning, marts, quality, reports
