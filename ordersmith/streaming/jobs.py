@@ -147,27 +147,45 @@ def hourly_orders_stream(
     """Distinct orders per purchase hour, late rows counted in their own hour.
 
     Event time is the purchase time; the watermark trails the latest purchase
-    time by `lateness`, after which an hour's state is dropped and its count
-    is final. Each micro-batch upserts the hours it changed.
+    time by `lateness`. Each (order, hour) pair is kept once by a streaming
+    deduplication whose state is spread by the pair's hash and dropped once
+    the watermark passes it, so even an hour holding a large share of all
+    orders is never gathered in one place. Every micro-batch writes its new
+    pairs' counts per hour as its own delta partition (rewritten, not added
+    to, if the micro-batch is replayed); `read_hourly_orders` sums the deltas.
     """
-    spark = raw_orders.sparkSession
     ts = parse_timestamp("col3")
     rows = raw_orders.where(
         F.col("col0").isNotNull() & (F.col("col0") != F.lit(config.ORDERS_HEADER_ID)) & ts.isNotNull()
-    ).select(F.col("col0").alias("order_id"), ts.cast("timestamp").alias("event_time"))
-    state = (
-        rows.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(F.collect_set("order_id").alias("ids"))
+    ).select(
+        F.col("col0").alias("order_id"),
+        ts.cast("timestamp").alias("event_time"),
+        F.date_trunc("hour", ts).alias("window_start"),
     )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"), F.size("ids").cast("bigint").alias("orders")
+    pairs = rows.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["order_id", "window_start"])
+
+    def write_delta(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))
+        (
+            delta.withColumn("micro_batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("micro_batch")
+            .parquet(table_path)
         )
-        incremental.replace_keys(spark, table_path, out, out.select("window_start"), "window_start")
 
-    return _start(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return _start(pairs.writeStream.outputMode("append").foreachBatch(write_delta), checkpoint, available_now)
+
+
+def read_hourly_orders(spark: SparkSession, table_path: str) -> DataFrame:
+    """Distinct orders per purchase hour: the sum of the per-micro-batch deltas."""
+    schema = "window_start timestamp_ntz, orders bigint, micro_batch bigint"
+    return (
+        spark.read.schema(schema)
+        .parquet(table_path)
+        .groupBy("window_start")
+        .agg(F.sum("orders").cast("bigint").alias("orders"))
+    )
 
 
 def daily_sales_stream(
