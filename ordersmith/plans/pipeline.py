@@ -10,6 +10,7 @@ timestamp, so a rerun never duplicates a run's report rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +86,21 @@ def _write(
     return back.select(*df.columns)
 
 
+# Independent tables of one stage are written by concurrent Spark jobs, so
+# small jobs overlap instead of queueing; the scheduler shares the executors.
+PARALLEL_WRITES = 8
+
+
+def _write_all(specs: dict[str, tuple], root: str, progress: Progress) -> dict[str, DataFrame]:
+    """Write several independent tables at once: name -> (df, zone, partition_by, cluster_by)."""
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(specs))) as pool:
+        futures = {
+            name: pool.submit(_write, df, root, zone, name, progress, part, cluster)
+            for name, (df, zone, part, cluster) in specs.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_cleaning(
     spark: SparkSession,
     raw_root: str,
@@ -102,7 +118,7 @@ def run_cleaning(
         "products": i.products,
         "sellers": i.sellers,
     }
-    return {name: _write(df, out_root, CLEAN, name, progress) for name, df in cleaned.items()}
+    return _write_all({name: (df, CLEAN, (), ()) for name, df in cleaned.items()}, out_root, progress)
 
 
 def read_clean(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -156,21 +172,26 @@ def business_stage(
         "delivered_no_payments": quality.delivered_unpaid(orders, payments),
         "cancelled_with_payments": quality.cancelled_paid(orders, payments),
     }
-    written = {name: _write(df, root, ISSUES, name, progress) for name, df in checks.items()}
-
-    facts = _write(
-        marts.order_facts(orders, customers, items, payments, as_of=as_of),
-        root, CLEAN, "order_facts_table", progress, ("year", "month"), ("order_id",),
+    specs = {name: (df, ISSUES, (), ()) for name, df in checks.items()}
+    specs["order_facts_table"] = (
+        marts.order_facts(orders, customers, items, payments, as_of=as_of), CLEAN, ("year", "month"), ("order_id",)
     )
-    lines = _write(
+    specs["order_line_item_facts_table"] = (
         marts.line_item_facts(orders, customers, items, products, payments, as_of=as_of),
-        root, CLEAN, "order_line_item_facts_table", progress, ("year", "month"), ("order_id", "product_id"),
+        CLEAN, ("year", "month"), ("order_id", "product_id"),
     )
-    _write(
-        marts.customer_summary(facts, as_of=as_of),
-        root, CLEAN, "customer_summary_table", progress, ("customer_state",), ("customer_id",),
+    written = _write_all(specs, root, progress)
+    facts, lines = written["order_facts_table"], written["order_line_item_facts_table"]
+    _write_all(
+        {
+            "customer_summary_table": (
+                marts.customer_summary(facts, as_of=as_of), CLEAN, ("customer_state",), ("customer_id",)
+            ),
+            "product_performance_table": (marts.product_performance(lines), CLEAN, (), ()),
+        },
+        root,
+        progress,
     )
-    _write(marts.product_performance(lines), root, CLEAN, "product_performance_table", progress)
 
     counted = {
         "total_orders_processed": orders,
