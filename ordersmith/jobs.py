@@ -256,6 +256,11 @@ def repeat_purchase_distribution(spark: SparkSession, source_dir: str) -> DataFr
     return analytics.repeat_purchase_distribution(i.orders, i.customers_by_account)
 
 
+def seller_state_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.seller_state_mix(i.items, i.sellers, i.orders, i.customers)
+
+
 def approx_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_product_reach(line_item_facts(spark, source_dir))
 

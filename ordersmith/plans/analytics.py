@@ -271,3 +271,27 @@ def sampled_order_audit(order_facts_all: DataFrame, fraction: float = 0.01, seed
         "order_paid_total",
         "payment_status",
     )
+
+
+def seller_state_mix(items: DataFrame, sellers: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines, orders and goods value per (seller state, customer state): cross-state trade.
+
+    Lines count when their seller is a clean seller and their order a clean
+    order of a clean customer. Lines are first summed per (seller, order) with
+    map-side combine; the seller and customer states are then attached to
+    those partial rows, so the largest seller is not joined line by line.
+    """
+    per_pair = items.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(cents("price")).alias("value")
+    )
+    seller_state = sellers.select("seller_id", "seller_state")
+    customer_state = orders.select("order_id", "customer_id").join(
+        customers.select("customer_id", "customer_state"), "customer_id", "inner"
+    )
+    joined = per_pair.join(seller_state, "seller_id", "inner").join(customer_state, "order_id", "inner")
+    return joined.groupBy("seller_state", "customer_state").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        to_money(F.sum("value")).alias("item_value"),
+        F.count_distinct("seller_id").alias("sellers"),
+    )
