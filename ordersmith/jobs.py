@@ -231,7 +231,8 @@ def top_sellers_by_value(spark: SparkSession, source_dir: str, k: int = 10) -> D
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
-    return analytics.top_products_per_category(items_with_products(spark, source_dir), k)
+    i = Inputs(spark, source_dir)
+    return analytics.top_products_per_category(i.items, i.products, k)
 
 
 def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataFrame:

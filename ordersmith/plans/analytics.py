@@ -109,20 +109,29 @@ def top_sellers_by_value(sellers: DataFrame, items: DataFrame, k: int = 10) -> D
     )
 
 
-def top_products_per_category(items_with_products: DataFrame, k: int = 5) -> DataFrame:
+def top_products_per_category(items: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The k products with most lines in each English category (ties: value, then product_id).
 
-    `row_number() <= k` is planned with a partial group limit before the
-    shuffle, so a category with many products sends only k rows per task.
+    Counts are those of the line-to-product join (a product with two clean
+    rows counts its lines twice). Lines are summed per product before the
+    join, so the best-selling product is joined once, not once per line.
+    `row_number() <= k` gets a partial group limit before the shuffle, so a
+    category with many products sends only k rows per task.
     """
-    per_product = items_with_products.groupBy("product_category_name_english", "product_id").agg(
+    per_product = items.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(cents("price")).alias("value")
     )
+    names = products.select("product_id", "product_category_name_english")
+    per_category = (
+        per_product.join(names, "product_id", "inner")
+        .groupBy("product_category_name_english", "product_id")
+        .agg(F.sum("lines").cast("bigint").alias("lines"), F.sum("value").alias("value"))
+    )
     w = Window.partitionBy("product_category_name_english").orderBy(
         F.col("lines").desc(), F.col("value").desc_nulls_last(), F.col("product_id").asc()
     )
     return (
-        per_product.withColumn("rank_no", F.row_number().over(w))
+        per_category.withColumn("rank_no", F.row_number().over(w))
         .where(F.col("rank_no") <= k)
         .select("product_category_name_english", "rank_no", "product_id", "lines", to_money("value").alias("item_value"))
     )
