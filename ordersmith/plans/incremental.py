@@ -12,6 +12,7 @@ same batch again leaves the table as it was.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -177,9 +178,14 @@ def merge_order_facts(
     kept rows, so the facts do not change.
     """
     orders_b = raw_orders.withColumn("order_id", F.col("col0"))
-    store_batch(spark, f"{root}/seen/raw_orders", orders_b, "order_id", batch_id, buckets)
-    store_batch(spark, f"{root}/seen/raw_order_items", raw_items, "order_id", batch_id, buckets)
-    store_batch(spark, f"{root}/seen/raw_order_payments", raw_payments, "order_id", batch_id, buckets)
+    stores = {"raw_orders": orders_b, "raw_order_items": raw_items, "raw_order_payments": raw_payments}
+    # The three stores are independent: write them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(stores)) as pool:
+        for f in [
+            pool.submit(store_batch, spark, f"{root}/seen/{name}", df, "order_id", batch_id, buckets)
+            for name, df in stores.items()
+        ]:
+            f.result()
     names = (
         orders_b.select("order_id").unionByName(raw_items.select("order_id")).unionByName(raw_payments.select("order_id"))
     ).where(F.col("order_id").isNotNull()).distinct()
