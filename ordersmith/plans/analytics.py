@@ -253,7 +253,8 @@ def heavy_hitter_sellers(items: DataFrame, share: float = 0.01) -> DataFrame:
     """Sellers carrying at least `share` of all lines, with their exact line counts.
 
     Counting per seller is a distributed aggregation (memory bounded per task,
-    spilling if needed); the total is a scalar subquery, never a driver value.
+    spilling if needed); the total is a scalar subquery evaluated by Spark, not a
+    value passed through Python.
     """
     total = items.select(F.count(F.lit(1))).scalar()
     per_seller = items.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(

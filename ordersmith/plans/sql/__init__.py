@@ -1,10 +1,10 @@
-"""Reference SQL for the exact queries, written independently of the Spark plans.
+"""Independent SQL statements of what the exact jobs return, written apart from the Spark plans.
 
 Each `<name>.sql` file is one SELECT over the raw tables (registered as views
-under their own names) and over other relations of this folder, referenced by
-their file names. `reference_query(name)` inlines the relations a query needs
-as a WITH clause, dependencies first. The SQL is plain ANSI-style SQL as
-DuckDB runs it; the tests compare each Spark job with its reference result.
+under their own names) and over other relations of this folder, named by
+their file names. `statement(name)` inlines the relations a query needs as a
+WITH clause, dependencies first. The SQL is plain ANSI-style SQL as DuckDB
+runs it; the tests compare each Spark job with the result of its statement.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def _deps(name: str, bodies: dict[str, str]) -> list[str]:
     return [d for d in bodies if d != name and d in found]
 
 
-def reference_query(name: str) -> str:
+def statement(name: str) -> str:
     """The full SQL of one relation, with every relation it uses inlined."""
     bodies = _bodies()
     order: list[str] = []
@@ -44,6 +44,6 @@ def reference_query(name: str) -> str:
     return f"WITH {ctes}\n{bodies[name]}"
 
 
-def reference_queries() -> dict[str, str]:
+def statements() -> dict[str, str]:
     """Every relation of this folder that is a registered query, by name."""
-    return {n: reference_query(n) for n in _bodies() if not n.startswith("_")}
+    return {n: statement(n) for n in _bodies() if not n.startswith("_")}

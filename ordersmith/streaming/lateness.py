@@ -55,7 +55,8 @@ def late_order_arrivals(raw_orders: DataFrame, block_rows: int = BLOCK_ROWS) ->
         "progress", F.greatest(F.col("before_block"), F.max("order_purchase_timestamp").over(within))
     )
     late = progressed.where(F.col("order_purchase_timestamp") < F.col("progress"))
-    gap = F.col("progress").cast("timestamp").cast("double") - F.col("order_purchase_timestamp").cast("timestamp").cast("double")
+    # Zone-less timestamps: the gap is counted on the wall clock, not through a session time zone.
+    gap = F.timestamp_diff("SECOND", F.col("order_purchase_timestamp"), F.col("progress"))
     return late.select(
         "order_id",
         "order_purchase_timestamp",

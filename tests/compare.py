@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference result as multisets of rows."""
+"""Compare a Spark result with the DuckDB result of an SQL statement, as multisets of rows."""
 
 from __future__ import annotations
 
@@ -47,11 +47,11 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
-def assert_same_rows(spark_df, reference: pd.DataFrame) -> None:
+def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
     got = spark_df.toPandas()
-    assert list(got.columns) == list(reference.columns), (list(got.columns), list(reference.columns))
+    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     cols = list(got.columns)
-    a, b = rows_of(got, cols), rows_of(reference, cols)
-    assert len(a) == len(b), f"row count {len(a)} != reference {len(b)}"
+    a, b = rows_of(got, cols), rows_of(expected, cols)
+    assert len(a) == len(b), f"row count {len(a)} != expected {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first differing row:\n spark     {x}\n reference {y}"
+        assert x == y, f"first differing row:\n spark    {x}\n expected {y}"
