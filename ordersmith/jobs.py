@@ -262,6 +262,11 @@ def seller_state_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.seller_state_mix(i.items, i.sellers, i.orders, i.customers)
 
 
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return analytics.seller_delivery_performance(i.sellers, i.items, i.orders)
+
+
 def approx_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_product_reach(line_item_facts(spark, source_dir))
 

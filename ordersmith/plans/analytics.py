@@ -305,3 +305,40 @@ def seller_state_mix(items: DataFrame, sellers: DataFrame, orders: DataFrame, cu
         to_money(F.sum("value")).alias("item_value"),
         F.count_distinct("seller_id").alias("sellers"),
     )
+
+
+def seller_delivery_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Delivered orders, late deliveries against the estimate and delivery days per clean seller.
+
+    An order counts for every clean seller with a clean line on it, once per
+    seller however many lines it has; it counts as delivered when its
+    purchase and delivery times are known, and as late when the delivery date
+    is after the estimated date. Lines are reduced to distinct (seller, order)
+    pairs with map-side combine before the orders are joined, so the largest
+    seller is joined once per order, not once per line. Sellers without
+    delivered orders get zero counts and NULL days.
+    """
+    pairs = items.select("seller_id", "order_id").where(F.col("order_id").isNotNull()).distinct()
+    delivered = orders.where(
+        F.col("order_delivered_customer_date").isNotNull() & F.col("order_purchase_timestamp").isNotNull()
+    ).select(
+        "order_id",
+        day_diff("order_delivered_customer_date", "order_purchase_timestamp").alias("days"),
+        (F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")).alias("late"),
+    )
+    per_seller = (
+        pairs.join(delivered, "order_id", "inner")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_orders"),
+            F.count_if(F.col("late")).alias("late_orders"),
+            F.avg("days").alias("avg_days_to_delivery"),
+        )
+    )
+    return sellers.select("seller_id", "seller_state").join(per_seller, "seller_id", "left").select(
+        "seller_id",
+        "seller_state",
+        F.coalesce("delivered_orders", F.lit(0)).cast("bigint").alias("delivered_orders"),
+        F.coalesce("late_orders", F.lit(0)).cast("bigint").alias("late_orders"),
+        "avg_days_to_delivery",
+    )
