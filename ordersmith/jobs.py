@@ -9,6 +9,8 @@ folder of the session's shared checkpoint root.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -349,10 +351,14 @@ def cleaning_reject_counts(spark: SparkSession, source_dir: str, output_root: st
     describe exactly what was written.
     """
     root = output_root or fresh_folder(spark, "quarantine")
-    written = {}
-    for table, rejected in profiling.quarantine(_raw_all(spark, source_dir)).items():
-        write_table(rejected, root, "quarantine", table)
-        written[table] = read_table(spark, root, "quarantine", table)
+    quarantined = profiling.quarantine(_raw_all(spark, source_dir))
+
+    def write(table: str) -> DataFrame:
+        write_table(quarantined[table], root, "quarantine", table)
+        return read_table(spark, root, "quarantine", table)
+
+    with ThreadPoolExecutor(max_workers=len(quarantined)) as pool:
+        written = dict(zip(quarantined, pool.map(write, quarantined)))
     return profiling.reject_counts(written)
 
 
@@ -435,13 +441,17 @@ def raw_csv_ingest(spark: SparkSession, source_dir: str, landing_root: str | Non
     Returns the number of rows read back per table.
     """
     root = landing_root or fresh_folder(spark, "csv-landing")
-    counts = []
-    paths = {}
-    for table in RAW_SCHEMAS:
-        path = write_csv_landing(Inputs(spark, source_dir).raw(table), f"{root}/{table}")
-        paths[table] = path
-        back = read_raw(spark, path, table, fmt="csv", header=True)
-        counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
+    inputs = Inputs(spark, source_dir)
+    with ThreadPoolExecutor(max_workers=len(RAW_SCHEMAS)) as pool:
+        paths = dict(
+            zip(RAW_SCHEMAS, pool.map(lambda t: write_csv_landing(inputs.raw(t), f"{root}/{t}"), RAW_SCHEMAS))
+        )
+    counts = [
+        read_raw(spark, path, table, fmt="csv", header=True)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(table).alias("table_name"), "rows")
+        for table, path in paths.items()
+    ]
     register_raw(spark, paths, fmt="csv", zone=config.RAW_ZONE)
     out = counts[0]
     for c in counts[1:]:
