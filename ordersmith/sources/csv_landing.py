@@ -17,7 +17,11 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def write_csv_landing(df: DataFrame, path: str) -> str:
-    """Write a raw table as a folder of CSV files with a header line (replacing the folder)."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+def write_csv_landing(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write a raw table as a folder of CSV files with a header line.
+
+    By default an existing folder is an error: a landing is never replaced
+    unless the caller asks for it with mode="overwrite".
+    """
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
     return path
