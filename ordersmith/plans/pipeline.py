@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,6 +161,7 @@ def business_stage(
     summary row and seven issue rows for `run_ts`. Returns this run's summary
     row, whose counts are taken from the written tables.
     """
+    run_ts = resolve_run_ts(spark, run_ts)
     c = clean or read_clean(spark, root)
     orders, customers, items, payments, products = (
         c["orders"], c["customers"], c["order_items"], c["payments"], c["products"]
@@ -213,6 +216,18 @@ def business_stage(
     return this_run
 
 
+def resolve_run_ts(spark: SparkSession, run_ts: str | None) -> str:
+    """The run's timestamp as text: the given one, or now in the session time zone.
+
+    Resolved once per run, so the summary row, the issue rows and the lookup
+    of this run's rows all carry the same instant.
+    """
+    if run_ts:
+        return run_ts
+    zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
+    return datetime.now(ZoneInfo(zone)).strftime("%Y-%m-%d %H:%M:%S")
+
+
 def issues_of_run(spark: SparkSession, root: str, run_ts: str | None) -> DataFrame:
     log = read_table(spark, root, ISSUES, ISSUES_TABLE)
     return log.where(F.col("job_run_timestamp") == reports.run_timestamp(run_ts)).select(
@@ -234,6 +249,7 @@ def daily_run(
     If any cleaner fails, the exception propagates before anything derived is
     written or any report row is appended.
     """
+    run_ts = resolve_run_ts(spark, run_ts)
     clean = run_cleaning(spark, raw_root, out_root, raw_format, progress)
     business_stage(spark, out_root, as_of, run_ts, progress, clean=clean)
     return issues_of_run(spark, out_root, run_ts)

@@ -132,3 +132,11 @@ def test_evolve_schema_adds_column_and_rejects_type_change(spark):
     with pytest.raises(TypeError):
         evolve_and_append(bad, "clean", "sellers_evolving", f"{root}/clean/sellers_evolving")
     assert spark.table("clean.sellers_evolving").count() == 2 * sellers.count()
+
+
+def test_run_without_timestamp_uses_one_instant(spark):
+    root = tempfile.mkdtemp(prefix="ordersmith-now-")
+    issues = jobs.daily_run(spark, f"{data_root()}/sf0.001", output_root=root, as_of=None, run_ts=None).collect()
+    assert len(issues) == 7
+    summary = read_table(spark, root, "inconsistencies", "data_quality_summary_table").collect()
+    assert len(summary) == 1 and all(r.job_run_timestamp == summary[0].job_run_timestamp for r in issues)
