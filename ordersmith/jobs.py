@@ -29,34 +29,42 @@ from ordersmith.sources.tables import read_table, write_table
 
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean raw orders: named columns, parsed times, normalised status, one row per order."""
     return Inputs(spark, source_dir).orders
 
 
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean raw customers: one row per person, normalised city and state, valid states only."""
     return Inputs(spark, source_dir).customers
 
 
 def clean_customers_by_customer_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean raw customers keeping one row per account, so every account used by orders can survive."""
     return Inputs(spark, source_dir).customers_by_account
 
 
 def clean_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean raw order lines: typed line number and shipping date, non-negative prices, line totals."""
     return Inputs(spark, source_dir).items
 
 
 def clean_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean raw payments: order and positive amount required, exact repeats removed."""
     return Inputs(spark, source_dir).payments
 
 
 def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean raw products: fixed column names, English category attached, package volume added."""
     return Inputs(spark, source_dir).products
 
 
 def clean_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean raw sellers: id required, normalised city and state, one row per seller, valid states only."""
     return Inputs(spark, source_dir).sellers
 
 
 def capped_cleaning_sample(spark: SparkSession, source_dir: str, n: int = 1000) -> DataFrame:
+    """Clean only the first n raw orders by a fixed order: a repeatable trial run."""
     return cleaning.capped_clean_orders(Inputs(spark, source_dir).raw_orders, n)
 
 
@@ -64,65 +72,78 @@ def capped_cleaning_sample(spark: SparkSession, source_dir: str, n: int = 1000)
 
 
 def orders_without_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exception table: clean orders with no clean line at all."""
     i = Inputs(spark, source_dir)
     return quality.orders_without_items(i.orders, i.items)
 
 
 def items_without_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exception table: clean lines whose order is missing or unknown."""
     i = Inputs(spark, source_dir)
     return quality.items_without_order(i.items, i.orders)
 
 
 def items_without_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exception table: clean lines whose product is not among clean products."""
     i = Inputs(spark, source_dir)
     return quality.items_without_product(i.items, i.products)
 
 
 def payments_without_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exception table: clean payments whose order is unknown."""
     i = Inputs(spark, source_dir)
     return quality.payments_without_order(i.payments, i.orders)
 
 
 def item_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amount due per order: exact sum of its clean line totals."""
     return quality.item_totals(Inputs(spark, source_dir).items)
 
 
 def payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amount paid per order: exact sum of its clean payments."""
     return quality.payment_totals(Inputs(spark, source_dir).payments)
 
 
 def payment_mismatches(
     spark: SparkSession, source_dir: str, tolerance: float = config.PAYMENT_TOLERANCE
 ) -> DataFrame:
+    """Orders whose amount due and amount paid differ by more than the tolerance (one cent)."""
     i = Inputs(spark, source_dir)
     return quality.payment_mismatches(i.items, i.payments, tolerance)
 
 
 def payment_mismatches_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose amount due and amount paid differ at all."""
     return payment_mismatches(spark, source_dir, tolerance=0.0)
 
 
 def delivered_unpaid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders that have no clean payment."""
     i = Inputs(spark, source_dir)
     return quality.delivered_unpaid(i.orders, i.payments)
 
 
 def cancelled_paid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with status 'cancelled' that have a clean payment."""
     i = Inputs(spark, source_dir)
     return quality.cancelled_paid(i.orders, i.payments, config.CANCELLED_STATUSES)
 
 
 def cancelled_paid_any_spelling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancelled-but-paid orders, accepting both spellings of cancelled."""
     i = Inputs(spark, source_dir)
     return quality.cancelled_paid(i.orders, i.payments, config.CANCELLED_ANY_SPELLING)
 
 
 def items_with_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean lines enriched with their clean product attributes; unknown products drop out."""
     i = Inputs(spark, source_dir)
     return quality.items_with_products(i.items, i.products)
 
 
 def non_positive_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejects: raw lines whose price is zero or negative."""
     return quality.non_positive_prices(Inputs(spark, source_dir).raw_order_items)
 
 
@@ -134,25 +155,30 @@ def _order_facts(i: Inputs, as_of: str | None, **kw) -> DataFrame:
 
 
 def order_facts(spark: SparkSession, source_dir: str, as_of: str | None = config.DEFAULT_AS_OF) -> DataFrame:
+    """Order fact table: one row per paid order with customer, amounts, payment status, counts and delivery days."""
     return _order_facts(Inputs(spark, source_dir), as_of)
 
 
 def order_facts_include_unpaid(
     spark: SparkSession, source_dir: str, as_of: str | None = config.DEFAULT_AS_OF
 ) -> DataFrame:
+    """Order fact table that also keeps orders without a payment (status 'unpaid')."""
     return _order_facts(Inputs(spark, source_dir), as_of, include_unpaid=True)
 
 
 def order_facts_by_purchase_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact table stamped with each order's purchase year and month."""
     return _order_facts(Inputs(spark, source_dir), None, period="purchase")
 
 
 def line_item_facts(spark: SparkSession, source_dir: str, as_of: str | None = config.DEFAULT_AS_OF) -> DataFrame:
+    """Line fact table: one row per paid order, customer row and known product on its lines."""
     i = Inputs(spark, source_dir)
     return marts.line_item_facts(i.orders, i.customers, i.items, i.products, i.payments, as_of=as_of)
 
 
 def customer_summary(spark: SparkSession, source_dir: str, as_of: str | None = config.DEFAULT_AS_OF) -> DataFrame:
+    """Lifetime KPIs and a segment per customer of the order fact table."""
     facts = _order_facts(Inputs(spark, source_dir), as_of)
     return marts.customer_summary(facts, as_of=as_of)
 
@@ -160,16 +186,19 @@ def customer_summary(spark: SparkSession, source_dir: str, as_of: str | None = c
 def customer_summary_by_customer_id(
     spark: SparkSession, source_dir: str, as_of: str | None = config.DEFAULT_AS_OF
 ) -> DataFrame:
+    """Customer KPIs over facts built with customers kept per account, so no account's orders are lost."""
     i = Inputs(spark, source_dir)
     facts = marts.order_facts(i.orders, i.customers_by_account, i.items, i.payments, as_of=as_of)
     return marts.customer_summary(facts, as_of=as_of)
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product performance per product, English category and pair of whole-order totals."""
     return marts.product_performance(line_item_facts(spark, source_dir), grain="order_totals")
 
 
 def product_performance_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product performance with one row per product: value of the orders containing it."""
     return marts.product_performance(line_item_facts(spark, source_dir), grain="product")
 
 
@@ -198,6 +227,7 @@ def quality_summary(
     run_ts: str | None = config.DEFAULT_RUN_TS,
     as_of: str | None = config.DEFAULT_AS_OF,
 ) -> DataFrame:
+    """One-row data quality summary: volumes cleaned and counts of every detected issue."""
     return _summary(Inputs(spark, source_dir), run_ts, as_of)
 
 
@@ -207,6 +237,7 @@ def issues_log(
     run_ts: str | None = config.DEFAULT_RUN_TS,
     as_of: str | None = config.DEFAULT_AS_OF,
 ) -> DataFrame:
+    """Seven-row issues log: one row per issue type with its description and count."""
     return reports.issues_log(_summary(Inputs(spark, source_dir), run_ts, as_of))
 
 
@@ -214,79 +245,96 @@ def issues_log(
 
 
 def monthly_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid orders, amounts due and paid per purchase month and customer state."""
     return analytics.monthly_revenue_by_state(order_facts_by_purchase_month(spark, source_dir))
 
 
 def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, orders, goods value and freight per English category and purchase month."""
     i = Inputs(spark, source_dir)
     return analytics.category_monthly_sales(i.items, i.orders, i.products)
 
 
 def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, orders, goods value, freight and active period per clean seller."""
     i = Inputs(spark, source_dir)
     return analytics.seller_performance(i.sellers, i.items, i.orders)
 
 
 def top_sellers_by_value(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k clean sellers with the highest goods value on clean lines."""
     i = Inputs(spark, source_dir)
     return analytics.top_sellers_by_value(i.sellers, i.items, k)
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k products with most lines in each English category."""
     i = Inputs(spark, source_dir)
     return analytics.top_products_per_category(i.items, i.products, k)
 
 
 def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders, late deliveries and delivery days per customer state."""
     i = Inputs(spark, source_dir)
     return analytics.delivery_performance_by_state(i.orders, i.customers)
 
 
 def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean orders per purchase month and cleaned status."""
     return analytics.order_status_funnel(Inputs(spark, source_dir).orders)
 
 
 def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, orders, value and instalments per payment type."""
     return analytics.payment_type_mix(Inputs(spark, source_dir).payments)
 
 
 def customer_status_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, lifetime value and orders per state and customer segment."""
     return analytics.customer_status_by_state(customer_summary(spark, source_dir))
 
 
 def repeat_purchase_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many people bought 0, 1, 2, ... times, over all accounts a person holds."""
     i = Inputs(spark, source_dir)
     return analytics.repeat_purchase_distribution(i.orders, i.customers_by_account)
 
 
 def seller_state_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cross-state trade: lines, orders, value and sellers per seller state and customer state."""
     i = Inputs(spark, source_dir)
     return analytics.seller_state_mix(i.items, i.sellers, i.orders, i.customers)
 
 
 def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders, late deliveries and mean delivery days per clean seller."""
     i = Inputs(spark, source_dir)
     return analytics.seller_delivery_performance(i.sellers, i.items, i.orders)
 
 
 def approx_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers and persons reached by each product."""
     return analytics.approx_product_reach(line_item_facts(spark, source_dir))
 
 
 def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delivery days per state."""
     return analytics.approx_delivery_quantiles(order_facts(spark, source_dir))
 
 
 def approx_monthly_active_persons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and estimated distinct persons per purchase month and state."""
     i = Inputs(spark, source_dir)
     return analytics.approx_monthly_active_persons(i.orders, i.customers_by_account)
 
 
 def heavy_hitter_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers carrying at least one percent of all clean lines."""
     return analytics.heavy_hitter_sellers(Inputs(spark, source_dir).items)
 
 
 def sampled_order_audit(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Reproducible random sample of order facts (with unpaid orders) for a manual audit."""
     return analytics.sampled_order_audit(order_facts_include_unpaid(spark, source_dir), fraction, seed)
 
 
@@ -299,32 +347,39 @@ def _raw_all(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs, exact distinct values and empty strings of every raw column."""
     return profiling.raw_column_profile(_raw_all(spark, source_dir))
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs and estimated distinct values of every raw column."""
     return profiling.approx_column_profile(_raw_all(spark, source_dir))
 
 
 def status_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw status spelling, its cleaned form, its count and whether it is a known status."""
     return profiling.status_vocabulary(Inputs(spark, source_dir).raw_orders)
 
 
 def invalid_state_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw state spellings of customers and sellers that fail validation after normalising."""
     i = Inputs(spark, source_dir)
     return profiling.invalid_state_codes(i.raw_customers, i.raw_sellers)
 
 
 def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City names that still have several spellings after cleaning."""
     i = Inputs(spark, source_dir)
     return profiling.city_spelling_variants(i.customers, i.sellers)
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys on several raw rows, telling exact repeats from conflicting versions."""
     return profiling.duplicate_key_report(_raw_all(spark, source_dir))
 
 
 def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dangling key of the four orphan checks with its number of affected rows."""
     i = Inputs(spark, source_dir)
     return profiling.orphan_report(
         quality.orders_without_items(i.orders, i.items),
@@ -335,11 +390,13 @@ def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_lost_to_customer_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean orders whose account is missing from clean customers, with the cause."""
     i = Inputs(spark, source_dir)
     return profiling.orders_lost_to_customer_dedup(i.orders, i.customers, i.raw_customers)
 
 
 def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories without an English name, with the products and lines they push out."""
     i = Inputs(spark, source_dir)
     return profiling.untranslated_categories(i.raw_products, i.raw_category_translation, i.items)
 
@@ -385,6 +442,7 @@ def daily_run(
     as_of: str | None = config.DEFAULT_AS_OF,
     run_ts: str | None = config.DEFAULT_RUN_TS,
 ) -> DataFrame:
+    """The whole daily run: six cleaners, then the business stage; returns this run's issues log."""
     root = output_root or fresh_folder(spark, "daily-run")
     return pipeline.daily_run(spark, source_dir, root, as_of, run_ts)
 
