@@ -88,19 +88,31 @@ def _as_cells(table: str, df: DataFrame) -> DataFrame:
 def approx_column_profile(raw: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """As raw_column_profile, with HyperLogLog++ estimates instead of exact distinct counts.
 
-    Tables are unpivoted to (column, value) cells and one sketch is kept per
-    column: each task sends one sketch per column through the shuffle,
-    however many rows it read. Row and NULL counts come from one plain
-    aggregation per table.
+    Tables are unpivoted to (column, value) cells and one aggregation per
+    column counts the cells, the NULL cells and sketches the values: each
+    table is read once, and each task sends one small row per column through
+    the shuffle, however many rows it read. Columns of an empty table still
+    get a row (with zeros) from the declared column list.
     """
-    counts = _union(_profile_one(t, df, lambda c: F.lit(0)) for t, df in raw.items())
-    sketches = (
+    spark = next(iter(raw.values())).sparkSession
+    columns = spark.createDataFrame(
+        [(t, f.name) for t, df in raw.items() for f in df.schema.fields], "table_name string, column_name string"
+    )
+    profile = (
         _union(_as_cells(t, df) for t, df in raw.items())
         .groupBy("table_name", "column_name")
-        .agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("value").isNull()).alias("null_count"),
+            F.approx_count_distinct("value", rsd).alias("approx_distinct"),
+        )
     )
-    return counts.join(sketches, ["table_name", "column_name"], "inner").select(
-        "table_name", "column_name", "rows", "null_count", "approx_distinct"
+    return columns.join(profile, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"),
     )
 
 
