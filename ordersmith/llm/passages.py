@@ -21,13 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.llm.words import Words, combine, slices
 from ordersmith.session import checkpoint_root
 
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 12
 STRETCH_WINDOWS = 32
 FILTER_BITS = 26
 
@@ -81,8 +82,7 @@ def _stretch_rows(rows: DataFrame, window: int, repeated: np.ndarray | None) ->
                 twice = ordered[1:][ordered[1:] == ordered[:-1]]
                 again = np.logical_or.reduceat(np.isin(hashes[_runs(start, count)], twice), np.cumsum(count) - count)
                 if repeated is not None:
-                    slot = anchor >> np.uint64(64 - FILTER_BITS)
-                    keep = (repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                    keep = _lets_through(repeated, anchor)
                     start, count, anchor, stretch, again = (x[keep] for x in (start, count, anchor, stretch, again))
                 text = np.searchsorted(words.first, start, "right") - 1
                 if repeated is None:
@@ -106,6 +106,31 @@ def _stretch_rows(rows: DataFrame, window: int, repeated: np.ndarray | None) ->
     return rows.mapInArrow(run, _STRETCH)
 
 
+def _packed_texts(rows: DataFrame, window: int, repeated: np.ndarray) -> DataFrame:
+    """Texts packed for the shuffle, and whether one has a stretch that may repeat; others need no shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            for begin, words in slices(batch.column(3)):
+                start, _, anchor, _ = _stretches(words, window)
+                may_repeat = np.zeros(len(words.texts), bool)
+                may_repeat[np.searchsorted(words.first, start[_lets_through(repeated, anchor)], "right") - 1] = True
+                packed = pa.array([pack(t) for t in words.texts], pa.binary())
+                own = batch.slice(begin, len(words.texts)).columns[:3]
+                yield pa.RecordBatch.from_arrays(
+                    [*own, packed, pa.array(may_repeat)], names=["id", "doc", "text_hash", "packed", "may_repeat"]
+                )
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"id {kind}, doc long, text_hash long, packed binary, may_repeat boolean")
+
+
+def _lets_through(repeated: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    slot = anchor >> np.uint64(64 - FILTER_BITS)
+    return (repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
 def _runs(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for `count` places, one run after the other."""
     return np.arange(count.sum()) + np.repeat(start - (np.cumsum(count) - count), count)
@@ -155,7 +180,8 @@ def _duplicate_masks(stretches: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, text, spans) for every row; spans are the duplicate windows, as (start, mask) pairs.
+    """(id, packed, spans) for every row: the text, compressed by zstd, and its duplicate words. Spans are 
+    the duplicate windows, as (start, mask) pairs.
 
     Bit i of a mask says that the window from word start + i on occurs elsewhere in the corpus,
     the same document included. Words are runs without ASCII white space, compared unchanged. A
@@ -174,14 +200,17 @@ def repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id",
     )
     source = rows.select("doc", "text_hash", "text")
     repeated = _repeated_anchors(_stretch_rows(source, window, None).select("anchor", "again"))
-    stretches = _stretch_rows(source, window, repeated).checkpoint()
+    # Cheap to find anew, so it is not kept between the two uses.
+    stretches = _stretch_rows(source, window, repeated)
     spans = (
         stretches.select("doc", "text_hash", "start", "anchor", "stretch")
         .join(_duplicate_masks(stretches.select("anchor", "stretch", "windows")), ["anchor", "stretch"])
         .groupBy("doc", "text_hash")
         .agg(F.collect_set(F.struct("start", "mask")).alias("spans"))
     )
-    return rows.join(spans, ["doc", "text_hash"], "left").select("id", "text", "spans")
+    packed = _packed_texts(rows.select("id", "doc", "text_hash", "text"), window, repeated)
+    marked = packed.where("may_repeat").join(spans, ["doc", "text_hash"], "left").select("id", "packed", "spans")
+    return marked.union(packed.where("NOT may_repeat").select("id", "packed", F.lit(None).cast(spans.schema["spans"].dataType)))
 
 
 def without_passages(found: DataFrame, window: int = 35) -> DataFrame:
@@ -191,11 +220,12 @@ def without_passages(found: DataFrame, window: int = 35) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out: list[tuple] = []
             size = begin = 0
-            for i, (text, spans) in enumerate(zip(batch.column(1), batch.column(2))):
-                words = (text.as_py() or "").encode().split()
+            for i, (packed, spans) in enumerate(zip(batch.column(1), batch.column(2))):
+                words = unpack(packed.as_py()).split()
                 kept = words
                 if spans.is_valid:
                     gone = np.zeros(len(words) + 1, np.int64)
