@@ -16,7 +16,7 @@ _LETTER = r"[\p{L}\p{N}]"
 PATTERNS = {
     "email": rf"(?<![\p{{L}}\p{{N}}._%+-])[\p{{L}}\p{{N}}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
-    "secret": rf"(?<!{_LETTER})[0-9a-f]{{32,128}}(?!{_LETTER})",
+    "secret": rf"(?<!{_LETTER})(?:[0-9a-f]{{32,128}}|[0-9A-F]{{32,128}})(?!{_LETTER})",
     "card": r"(?<!\d)\d{13,19}(?!\d)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "name": r"(?<!\p{L})(?:Mrs?|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|г-н|г-жа|господин|госпожа)\.? "
@@ -24,7 +24,7 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 #: Every entity has a match of this much cheaper pattern, and few texts without one do.
-HINT = r"[0-9@]|(?:M(?:rs?|s|iss|onsieur|adame|me)|Herr|Frau|Señor|Sr|г-|госп)\S*+ \p{Lu}|[a-f]{32}"
+HINT = r"[0-9@]|(?:M(?:rs?|s|iss|onsieur|adame|me)|Herr|Frau|Señor|Sr|г-|госп)\S*+ \p{Lu}|[a-f]{32}|[A-F]{32}"
 _FEMALE = "^(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|госпожа)"
 #: Given names by script and gender.
 GIVEN_NAMES = {
@@ -118,7 +118,10 @@ def _email(value: Column, key: str) -> Column:
 
 
 def _secret(value: Column, key: str) -> Column:
-    return F.left(F.concat(_digest(value, key, "secret"), _digest(value, key, "more")), F.length(value))
+    """As many hexadecimal digits, in the same case; a secret has one surrogate in either case."""
+    own = F.lower(value)
+    new = F.left(F.concat(_digest(own, key, "secret"), _digest(own, key, "more")), F.length(value))
+    return F.when(value == own, new).otherwise(F.upper(new))
 
 
 def _name(value: Column, key: str) -> Column:
@@ -147,7 +150,7 @@ def kind_of(entity: Column) -> Column:
         F.when(entity.contains("@"), "email")
         .when(entity.startswith("+"), "phone")
         .when(entity.rlike(r"^\d{13,19}$"), "card")
-        .when(entity.rlike("^[0-9a-f]{32,}$"), "secret")
+        .when(entity.rlike("^[0-9a-fA-F]{32,}$"), "secret")
         .when(entity.rlike(r"^[\d.]+$"), "ip")
         .otherwise("name")
     )
