@@ -31,6 +31,8 @@ from ordersmith.session import checkpoint_root
 ANCHOR_WORDS = 12
 STRETCH_WINDOWS = 32
 FILTER_BITS = 26
+#: Where in an anchor its places in the filter stand. As anchors are minima, their highest bits are mostly 0.
+FILTER_SHIFTS = (0, FILTER_BITS)
 
 _STRETCH = "doc long, text_hash long, start int, anchor long, stretch long, windows array<int>, again boolean"
 
@@ -127,8 +129,11 @@ def _packed_texts(rows: DataFrame, window: int, repeated: np.ndarray) -> DataFra
 
 
 def _lets_through(repeated: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    slot = anchor >> np.uint64(64 - FILTER_BITS)
-    return (repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    out = np.ones(len(anchor), bool)
+    for shift in FILTER_SHIFTS:
+        slot = (anchor >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
+        out &= (repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    return out
 
 
 def _runs(start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -143,18 +148,19 @@ def _places(count: np.ndarray) -> np.ndarray:
 
 
 def _repeated_anchors(stretches: DataFrame) -> np.ndarray:
-    """Bit filter of fixed size (8 MB) that lets every repeated anchor through, and few others.
+    """Bloom filter of fixed size (8 MB) that lets every repeated anchor through, and few others.
 
     It only saves shuffling stretches that cannot match. If it fills up, more of them pass,
     and the exact counts that follow drop them.
     """
-    slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
+    slots = [F.shiftrightunsigned("anchor", shift).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) for shift in FILTER_SHIFTS]
     found = (
         stretches.groupBy("anchor")
         .agg(F.count("*").alias("n"), F.max("again").alias("again"))
         .where("n > 1 OR again")
-        .groupBy(F.shiftright(slot, 6).alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 AS int))")).alias("bits"))
+        .select(F.explode(F.array(*slots)).alias("slot"))
+        .groupBy(F.shiftright("slot", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 AS int))")).alias("bits"))
         .toPandas()
     )
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
@@ -180,7 +186,7 @@ def _duplicate_masks(stretches: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, packed, spans) for every row: the text, compressed by zstd, and its duplicate words. Spans are 
+    """(id, packed, spans) for every row: the text, compressed by zstd, and its duplicate words. Spans are
     the duplicate windows, as (start, mask) pairs.
 
     Bit i of a mask says that the window from word start + i on occurs elsewhere in the corpus,
@@ -200,8 +206,7 @@ def repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id",
     )
     source = rows.select("doc", "text_hash", "text")
     repeated = _repeated_anchors(_stretch_rows(source, window, None).select("anchor", "again"))
-    # Cheap to find anew, so it is not kept between the two uses.
-    stretches = _stretch_rows(source, window, repeated)
+    stretches = _stretch_rows(source, window, repeated).checkpoint()
     spans = (
         stretches.select("doc", "text_hash", "start", "anchor", "stretch")
         .join(_duplicate_masks(stretches.select("anchor", "stretch", "windows")), ["anchor", "stretch"])

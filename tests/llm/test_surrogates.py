@@ -1,7 +1,8 @@
 """Surrogates on personal data that is made up for the tests."""
 
 import random
-import re
+
+import regex as re
 
 from ordersmith.llm.jobs import replace_personal_data
 from ordersmith.llm.surrogates import PATTERNS
