@@ -30,7 +30,7 @@ from ordersmith.session import checkpoint_root
 
 ANCHOR_WORDS = 12
 STRETCH_WINDOWS = 32
-FILTER_BITS = 26
+FILTER_BITS = 25
 #: Where in an anchor its places in the filter stand. As anchors are minima, their highest bits are mostly 0.
 FILTER_SHIFTS = (0, FILTER_BITS)
 
@@ -148,7 +148,7 @@ def _places(count: np.ndarray) -> np.ndarray:
 
 
 def _repeated_anchors(stretches: DataFrame) -> np.ndarray:
-    """Bloom filter of fixed size (8 MB) that lets every repeated anchor through, and few others.
+    """Bloom filter of fixed size (4 MB) that lets every repeated anchor through, and few others.
 
     It only saves shuffling stretches that cannot match. If it fills up, more of them pass,
     and the exact counts that follow drop them.
@@ -161,10 +161,10 @@ def _repeated_anchors(stretches: DataFrame) -> np.ndarray:
         .select(F.explode(F.array(*slots)).alias("slot"))
         .groupBy(F.shiftright("slot", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 AS int))")).alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
 
