@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from ordersmith.llm.words import mix
 
 SPACE = "▁"
-SLICE_CHARS = 1 << 22
+SLICE_CHARS = 1 << 21
 LEADING_BITS = 18
 #: Words in a lattice are at most this long; a longer run without spaces is cut between characters.
 LONGEST_WORD = 64
@@ -43,8 +44,12 @@ class Pieces:
     by_length: dict[int, tuple[np.ndarray, ...]]  # length: leading hash bits in use, sorted hashes, ids, log weights
 
     @classmethod
+    @lru_cache(maxsize=4)
     def from_model(cls, model: bytes, alpha: float) -> Pieces:
-        """Scores of BPE pieces are their ranks; a piece of rank r gets the log weight -alpha * log(r + 2)."""
+        """Scores of BPE pieces are their ranks; a piece of rank r gets the log weight -alpha * log(r + 2).
+
+        Built once for all tasks that a worker process runs.
+        """
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         text, found = [], {}
         for i in range(processor.get_piece_size()):
