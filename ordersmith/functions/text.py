@@ -25,18 +25,17 @@ def remove_spaces(c: Column | str) -> Column:
 
 
 @F.pandas_udf(T.StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form (composed accents), one Arrow batch at a time."""
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+def folded(s: pd.Series) -> pd.Series:
+    """Case-folded Unicode NFC form (composed accents), one Arrow batch at a time."""
+    return s.map(lambda v: unicodedata.normalize("NFC", unicodedata.normalize("NFC", v).casefold()) if isinstance(v, str) else v)
 
 
 def city_key(c: Column | str) -> Column:
     """Spelling-insensitive key of a city name.
 
-    Unicode NFC form, lower-cased, every run of whitespace made one space and
+    Unicode NFC form, case-folded, every run of whitespace made one space and
     outer whitespace removed, so composed and decomposed accents, case and
     spacing no longer tell two spellings apart.
     """
-    folded = F.lower(nfc(_col(c)))
-    squeezed = F.regexp_replace(folded, r"\s+", " ")
+    squeezed = F.regexp_replace(folded(_col(c)), r"\s+", " ")
     return F.regexp_replace(squeezed, r"^ | $", "")

@@ -289,14 +289,15 @@ def seller_state_mix(items: DataFrame, sellers: DataFrame, orders: DataFrame, cu
     Lines count when their seller is a clean seller and their order a clean
     order of a clean customer. Lines are first summed per (seller, order) with
     map-side combine; the seller and customer states are then attached to
-    those partial rows, so the largest seller is not joined line by line.
+    those partial rows, so the largest seller is not joined line by line. An
+    account of several persons counts once, under its first state by name.
     """
     per_pair = items.groupBy("seller_id", "order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(cents("price")).alias("value")
     )
     seller_state = sellers.select("seller_id", "seller_state")
     customer_state = orders.select("order_id", "customer_id").join(
-        customers.select("customer_id", "customer_state"), "customer_id", "inner"
+        customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state")), "customer_id", "inner"
     )
     joined = per_pair.join(seller_state, "seller_id", "inner").join(customer_state, "order_id", "inner")
     return joined.groupBy("seller_state", "customer_state").agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersmith import config
@@ -92,11 +92,11 @@ def order_line_summary(items: DataFrame) -> DataFrame:
 def _order_fact_core(
     orders: DataFrame,
     customers: DataFrame,
-    items: DataFrame,
+    lines: DataFrame,
     payments: DataFrame,
     include_unpaid: bool,
 ) -> DataFrame:
-    lines = order_line_summary(items)
+    """Clean orders with their rows of `lines` (amount `due` and more, by order_id), payments and customers."""
     paid = payment_totals_exact(payments)
     core = orders.select(
         "order_id",
@@ -126,7 +126,7 @@ def order_facts(
     period='run' stamps year and month of the reporting date; 'purchase' uses
     the order's own purchase month.
     """
-    core = _order_fact_core(orders, customers, items, payments, include_unpaid)
+    core = _order_fact_core(orders, customers, order_line_summary(items), payments, include_unpaid)
     return core.select(
         *ORDER_CUSTOMER_COLUMNS,
         to_money("due").alias("order_calculated_total"),
@@ -153,13 +153,13 @@ def line_item_facts(
     units of a product give one row; lines of unknown products give none but
     still count in the order's total.
     """
-    core = _order_fact_core(orders, customers, items, payments, include_unpaid=False)
-    # The inner join on product_id drops NULL products; no filter here, so the
-    # per-(order, product) roll-up is the very one the amounts come from.
-    pairs = order_product_lines(items).select("order_id", "product_id")
+    # An order's total is a window over its products: lines are scanned and shuffled once.
+    pairs = order_product_lines(items).select(
+        "order_id", "product_id", F.sum("due").over(Window.partitionBy("order_id")).alias("due")
+    )
+    core = _order_fact_core(orders, customers, pairs, payments, include_unpaid=False)
     prods = products.select("product_id", "product_category_name", "product_category_name_english").distinct()
-    order_products = pairs.join(prods, "product_id", "inner")
-    return core.join(order_products, "order_id", "inner").select(
+    return core.join(prods, "product_id", "inner").select(
         *ORDER_CUSTOMER_COLUMNS,
         "product_id",
         "product_category_name",

@@ -151,17 +151,22 @@ def invalid_state_codes(
 
 
 def city_spelling_variants(customers: DataFrame, sellers: DataFrame) -> DataFrame:
-    """City keys with two or more distinct cleaned spellings across customers and sellers."""
+    """City keys with two or more distinct cleaned spellings across customers and sellers.
+
+    Rows are counted per spelling first, so the key is computed once for each spelling.
+    """
     cities = customers.select(F.col("customer_city").alias("city"), F.lit("c").alias("src")).unionByName(
         sellers.select(F.col("seller_city").alias("city"), F.lit("s").alias("src"))
     )
-    keyed = cities.where(F.col("city").isNotNull()).withColumn("city_key", city_key("city"))
+    spellings = cities.where(F.col("city").isNotNull()).groupBy("city").agg(
+        F.count_if(F.col("src") == "c").alias("customer_rows"), F.count_if(F.col("src") == "s").alias("seller_rows")
+    )
     return (
-        keyed.groupBy("city_key")
+        spellings.groupBy(city_key("city").alias("city_key"))
         .agg(
-            F.count_distinct("city").alias("spellings"),
-            F.count_if(F.col("src") == "c").alias("customer_rows"),
-            F.count_if(F.col("src") == "s").alias("seller_rows"),
+            F.count(F.lit(1)).alias("spellings"),
+            F.sum("customer_rows").alias("customer_rows"),
+            F.sum("seller_rows").alias("seller_rows"),
         )
         .where(F.col("spellings") >= 2)
     )

@@ -14,6 +14,7 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "quoteAll": "false",
     "escape": '"',
+    "maxRecordsPerFile": "1000000",  # a file is read by one task
 }
 
 

@@ -26,7 +26,9 @@ def read_raw(
     Parquet landings are read natively (column pruning and filter pushdown
     reach the scan). CSV landings are read with the declared schema and an
     explicit header setting, so a header line is never mistaken for data and
-    no sampling pass infers types; an empty unquoted field is NULL.
+    no sampling pass infers types; an empty unquoted field is NULL. Quoted
+    text may hold line breaks, so a CSV file is read by one task: land many
+    files of moderate size, as `write_csv_landing` does.
     """
     schema = RAW_SCHEMAS[table]
     if fmt == "parquet":
@@ -38,6 +40,7 @@ def read_raw(
             .option("header", header)
             .option("mode", "PERMISSIVE")
             .option("escape", '"')
+            .option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)

@@ -36,6 +36,8 @@ def write_table(
     path = table_path(root, zone, name)
     writer_df = df.repartitionByRange(*partition_by, *cluster_by) if partition_by and cluster_by else df
     writer = writer_df.write.mode(mode).option("compression", "snappy")
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "static")  # whatever the session's setting
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +15,7 @@ from ordersmith.functions.money import CENTS, cents, nan_to_null, to_money
 from ordersmith.functions.time import parse_timestamp
 from ordersmith.plans import cleaning, incremental
 from ordersmith.schemas import RAW_SCHEMAS
+from ordersmith.session import checkpoint_root
 
 
 def raw_stream(spark: SparkSession, landing: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -141,40 +143,47 @@ def hourly_orders_stream(
     raw_orders: DataFrame,
     table_path: str,
     checkpoint: str,
-    lateness: str = "60 days",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Distinct orders per purchase hour, late rows counted in their own hour.
-
-    Event time is the purchase time; the watermark trails the latest purchase
-    time by `lateness`. Each (order, hour) pair is kept once by a streaming
-    deduplication whose state is spread by the pair's hash and dropped once
-    the watermark passes it, so even an hour holding a large share of all
-    orders is never gathered in one place. Every micro-batch writes its new
-    pairs' counts per hour as its own delta partition (rewritten, not added
-    to, if the micro-batch is replayed); `read_hourly_orders` sums the deltas.
+    """Distinct orders per purchase hour, rows of any lateness counted in their own hour.
+
+    The (order, hour) pairs seen so far are a table partitioned by purchase
+    month. A micro-batch reads only the months that it has rows for, appends the
+    pairs not seen before, and publishes their counts per hour as a delta;
+    `read_hourly_orders` sums the deltas, so a late row corrects its hour. A
+    micro-batch that is replayed looks only at earlier ones and rewrites its
+    own delta, so nothing is counted twice.
     """
+    spark = raw_orders.sparkSession
     ts = parse_timestamp("col3")
+    hour = ts - F.make_dt_interval(mins=F.minute(ts), secs=F.second(ts))
     rows = raw_orders.where(
         F.col("col0").isNotNull() & (F.col("col0") != F.lit(config.ORDERS_HEADER_ID)) & ts.isNotNull()
-    ).select(
-        F.col("col0").alias("order_id"),
-        ts.cast("timestamp").alias("event_time"),
-        F.date_trunc("hour", ts).alias("window_start"),
-    )
-    pairs = rows.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["order_id", "window_start"])
+    ).select(F.col("col0").alias("order_id"), hour.alias("window_start"), F.trunc(F.to_date(ts), "month").alias("purchase_month"))
+    pairs_path, counts_path = f"{table_path}/pairs", f"{table_path}/counts"
+    key = ["purchase_month", "window_start", "order_id"]
 
     def write_delta(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))
+        pairs = batch.distinct()
+        months = [r[0] for r in batch.select("purchase_month").distinct().collect()]
+        try:
+            seen = spark.read.schema(HOURLY_PAIRS).parquet(pairs_path)
+        except AnalysisException:
+            seen = spark.createDataFrame([], HOURLY_PAIRS)
+        seen = seen.where(F.col("purchase_month").isin(months) & (F.col("micro_batch") < batch_id))
+        fresh = pairs.join(seen, key, "left_anti").withColumn("micro_batch", F.lit(batch_id).cast("bigint")).checkpoint()
+        fresh.write.mode("append").partitionBy("purchase_month").parquet(pairs_path)
         (
-            delta.withColumn("micro_batch", F.lit(batch_id))
+            fresh.groupBy("window_start", "micro_batch")
+            .agg(F.count(F.lit(1)).alias("orders"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("micro_batch")
-            .parquet(table_path)
+            .parquet(counts_path)
         )
 
-    return _start(pairs.writeStream.outputMode("append").foreachBatch(write_delta), checkpoint, available_now)
+    checkpoint_root(spark)
+    return _start(rows.writeStream.outputMode("append").foreachBatch(write_delta), checkpoint, available_now)
 
 
 def read_hourly_orders(spark: SparkSession, table_path: str) -> DataFrame:
@@ -182,7 +191,7 @@ def read_hourly_orders(spark: SparkSession, table_path: str) -> DataFrame:
     schema = "window_start timestamp_ntz, orders bigint, micro_batch bigint"
     return (
         spark.read.schema(schema)
-        .parquet(table_path)
+        .parquet(f"{table_path}/counts")
         .groupBy("window_start")
         .agg(F.sum("orders").cast("bigint").alias("orders"))
     )
@@ -228,7 +237,14 @@ MISMATCHES = T.StructType(
         T.StructField("difference", T.DoubleType()),
     ]
 )
-HOURLY = T.StructType([T.StructField("window_start", T.TimestampNTZType()), T.StructField("orders", T.LongType())])
+HOURLY_PAIRS = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("micro_batch", T.LongType()),
+        T.StructField("purchase_month", T.DateType()),
+    ]
+)
 DAILY_SALES = T.StructType(
     [
         T.StructField("purchase_date", T.DateType()),
