@@ -128,20 +128,24 @@ def _name(value: Column, key: str) -> Column:
     """The same form of address before another name of its gender and script.
 
     Given and family names are replaced apart, so that a person called by the family name alone
-    keeps the one from the full name.
+    keeps the one from the full name. The listed given names are few, so letters of its own follow
+    each: people of one family name stay apart.
     """
     words = F.split(value, " ")
     family = F.element_at(words, -1)
     cyrillic, female = family.rlike(r"\p{IsCyrillic}"), value.rlike(_FEMALE)
-    seed = _digest(family, key, "family")
-    new = F.when(cyrillic, F.translate(F.left(seed, F.lit(14)), _HEX, _CYRILLIC)).otherwise(
-        F.translate(F.left(seed, F.lit(14)), _HEX, _LATIN)
-    )
+
+    def letters(name: Column, purpose: str) -> Column:
+        drawn = F.left(_digest(name, key, purpose), F.lit(14))
+        return F.when(cyrillic, F.translate(drawn, _HEX, _CYRILLIC)).otherwise(F.translate(drawn, _HEX, _LATIN))
+
     listed = {k: F.array(*map(F.lit, names)) for k, names in GIVEN_NAMES.items()}
     names = F.when(cyrillic & female, listed["cyrillic", "female"]).when(cyrillic, listed["cyrillic", "male"])
     names = names.when(female, listed["latin", "female"]).otherwise(listed["latin", "male"])
-    given = F.get(names, F.pmod(_draw(F.get(words, F.lit(1)), key, "given"), F.lit(8)).cast("int"))
-    return F.concat_ws(" ", F.get(words, F.lit(0)), F.when(F.size(words) > 2, given), F.initcap(new))
+    own = F.get(words, F.lit(1))
+    listed_name = F.get(names, F.pmod(_draw(own, key, "given"), F.lit(8)).cast("int"))
+    given = F.concat(listed_name, letters(own, "second"))
+    return F.concat_ws(" ", F.get(words, F.lit(0)), F.when(F.size(words) > 2, given), F.initcap(letters(family, "family")))
 
 
 def kind_of(entity: Column) -> Column:

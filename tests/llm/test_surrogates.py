@@ -49,6 +49,15 @@ def test_same_entity_same_surrogate_and_no_two_share_one(documents):
     assert all(a == b for a, b in pairs) and len({a for a, _ in pairs}) == len(ips)
 
 
+def test_people_of_one_family_name_stay_apart(documents):
+    given = [f"{a}{b}" for a in ("Jan", "Mar", "El", "Ros", "Tam") for b in ("a", "ia", "ine", "ette", "ora", "is")]
+    people = [f"{title} {name} {family}" for name in given for title, family in (("Mrs", "Miller"), ("г-жа", "Иванова"))]
+    got = replaced(documents([*people, "Mrs Miller"]))
+    new = [got[i][0] for i in range(len(people))]
+    assert len(set(new)) == len(people) and all(re.fullmatch(PATTERNS["name"], n) for n in new)
+    assert {n.split()[-1] for n in new if n.startswith("Mrs")} == {got[len(people)][0].split()[-1]}
+
+
 def test_clean_and_odd_texts_stay(documents):
     texts = [None, "", "plain words", "version 2.0.1 of 1999", "a@b", "1.2.3.4.5", "long text " * 30_000]
     docs = documents(texts).selectExpr("*", "'clash' AS n_entities")
