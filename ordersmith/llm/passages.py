@@ -11,7 +11,8 @@ over short anchors says which stretches can match at all:
   as a whole. Where that fails, a factor ends or begins inside the stretch, and its windows
   are looked up one by one.
 
-The result is exact: a word is marked if and only if some window over it occurs elsewhere.
+The result is exact: a word is marked if and only if some window over it occurs elsewhere. Windows
+are equal if their anchors and their 64-bit hashes are.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ FILTER_BITS = 25
 #: Where in an anchor its places in the filter stand. As anchors are minima, their highest bits are mostly 0.
 FILTER_SHIFTS = (0, FILTER_BITS)
 
-_STRETCH = "doc long, text_hash long, start int, anchor long, stretch long, windows array<int>, again boolean"
+_STRETCH = "doc long, text_hash long, start int, anchor long, stretch long, windows array<long>, again boolean"
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -88,10 +89,10 @@ def _stretch_rows(rows: DataFrame, window: int, repeated: np.ndarray | None) ->
                     start, count, anchor, stretch, again = (x[keep] for x in (start, count, anchor, stretch, again))
                 text = np.searchsorted(words.first, start, "right") - 1
                 if repeated is None:
-                    ends, values = np.zeros(len(start) + 1, np.int32), np.empty(0, np.int32)
+                    ends, values = np.zeros(len(start) + 1, np.int32), np.empty(0, np.int64)
                 else:
                     ends = np.append(0, np.cumsum(count)).astype(np.int32)
-                    values = (hashes[_runs(start, count)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    values = hashes[_runs(start, count)].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(doc[begin + text]),

@@ -56,6 +56,13 @@ def test_rows_with_equal_and_missing_ids(documents):
     assert sorted(found(documents(pairs)), key=str) == expected
 
 
+def test_windows_with_half_a_hash_in_common_differ(documents):
+    # The last words are chosen so that the upper 32 bits of both windows' hashes are equal.
+    start = " ".join(f"w{i}" for i in range(34))
+    texts = [f"{start} x{i}" for pair in ((11604, 49519), (70303, 74243), (92170, 99639)) for i in pair]
+    assert sorted(found(documents(texts))) == [(i, *row) for i, row in enumerate(brute(texts))]
+
+
 def test_no_documents(documents):
     assert found(documents([])) == []
 
