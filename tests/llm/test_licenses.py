@@ -1,4 +1,4 @@
-"""Phrases against a plain scan, and templates against set containment line by line."""
+"""Phrases against a plain scan, and templates against set containment by lines and around line breaks."""
 
 import re
 
@@ -35,8 +35,10 @@ def plain(text):
     starts = [i for i, _ in places]
     base = {label for _, label in places}
     similar = set()
-    for line in lower.split("\n"):
-        own = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line))
+    lines = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line) for line in lower.split("\n")]
+    reach = 2 * max(len(notice.split()) for _, notice in TEMPLATES)
+    ends = [sum(map(len, lines[:i])) for i in range(1, len(lines))]
+    for own in map(set, lines + [words[max(0, n - reach) : n + reach] for n in ends]):
         for label, notice in TEMPLATES:
             tokens = set(notice.split())
             if len(tokens & own) >= 0.9 * len(tokens) - 1e-9:
@@ -54,5 +56,17 @@ def test_equals_plain_scan(documents):
     assert all(0 <= r["score"] <= 1 and (r["score"] > 0) == bool(r["labels"]) for r in rows)
 
 
+def test_wrapped_notices_are_found(documents):
+    notices = {
+        "mit": "Copyright (c) someone\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "bsd": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "mpl-2": "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not",
+        "gpl-3": "\n\n".join("This work is licensed under the GNU General Public License version 3".split()),
+        "": "redistribution and use\n" + "other words between\n" * 40 + "in source and binary forms with or without modification are permitted",
+    }
+    rows = scan(documents([*notices.values()])).collect()
+    assert {r["id"]: r["labels"] for r in rows} == dict(enumerate(notices))
+
+
 def test_no_documents(documents):
     assert scan(documents([])).count() == 0
