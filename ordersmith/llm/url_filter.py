@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.session import checkpoint_root
 
+#: Rounds of the walks between two checkpoints.
+ROUNDS_AT_ONCE = 5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -77,30 +78,44 @@ def host_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
     return found.where("source <> '' AND target <> '' AND source <> target").distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
-    """(host, trust, distrust) after some rounds of both walks, which restart at the seeds.
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-5, damping: float = 0.85) -> DataFrame:
+    """(host, trust, distrust) of both walks, which restart at the seeds, once they have converged.
 
-    `seeds` has the same columns, each summing to 1 or less.
+    `seeds` has the same columns, each summing to 1 or less. Each round adds what moves one link
+    further. The walks end when no host gains more than the share `tolerance` of its score, so
+    every host that a seed leads to is reached.
     """
     checkpoint_root(links.sparkSession)
+    seeds = seeds.selectExpr("host", *[f"{c} * {1 - damping} AS {c}" for c in ("trust", "distrust")]).checkpoint()
     out_degree = links.groupBy("source").agg(F.count("*").alias("leaving"))
     in_degree = links.groupBy("target").agg(F.count("*").alias("entering"))
     weighted = links.join(out_degree, "source").join(in_degree, "target").checkpoint()
-    seeds = seeds.checkpoint()
-    state = seeds
-    for done in range(1, rounds + 1):
-        forward = weighted.join(state, weighted["source"] == state["host"]).select(
-            F.col("target").alias("host"), (F.col("trust") / F.col("leaving") * damping).alias("trust"), F.lit(0.0).alias("distrust")
-        )
-        back = weighted.join(state, weighted["target"] == state["host"]).select(
-            F.col("source").alias("host"), F.lit(0.0).alias("trust"), (F.col("distrust") / F.col("entering") * damping).alias("distrust")
-        )
-        restart = seeds.select("host", *[(F.col(c) * (1 - damping)).alias(c) for c in ("trust", "distrust")])
-        moved = reduce(DataFrame.union, [forward, back, restart])
-        state = moved.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if done % 2 == 0 or done == rounds:
-            state = state.checkpoint()
-    return state
+    # A host's step to itself keeps its score; the other steps pass on what it gained last.
+    hosts = seeds.select("host").union(weighted.select("source")).union(weighted.select("target")).distinct()
+    none = F.lit(0.0)
+    itself = hosts.select(
+        F.col("host").alias("from"), F.col("host").alias("to"), none.alias("ahead"), none.alias("back"), F.lit(1.0).alias("kept")
+    )
+    forward = weighted.select("source", "target", damping / F.col("leaving"), none, none)
+    back = weighted.select("target", "source", none, damping / F.col("entering"), none)
+    steps = itself.union(forward).union(back).checkpoint()
+    state = seeds.select("host", "trust", "distrust", F.col("trust").alias("new_trust"), F.col("distrust").alias("new_distrust"))
+    gain = (F.col("new_trust") + F.col("new_distrust")) / (F.col("trust") + F.col("distrust"))
+    while True:
+        for _ in range(ROUNDS_AT_ONCE):
+            moved = steps.join(state, steps["from"] == state["host"]).select(
+                F.col("to").alias("host"),
+                *[(F.col("kept") * F.col(c)).alias(c) for c in ("trust", "distrust")],
+                (F.col("ahead") * F.col("new_trust")).alias("new_trust"),
+                (F.col("back") * F.col("new_distrust")).alias("new_distrust"),
+            )
+            state = moved.groupBy("host").agg(
+                *[F.sum(F.col(c) + F.col(f"new_{c}")).alias(c) for c in ("trust", "distrust")],
+                *[F.sum(c).alias(c) for c in ("new_trust", "new_distrust")],
+            )
+        state = state.checkpoint()
+        if not state.where("trust + distrust > 0").where(gain > tolerance).head(1):
+            return state.select("host", "trust", "distrust")
 
 
 def judge_urls(

@@ -1,9 +1,10 @@
 """Hosts, paths and rules against plain Python, and how trust spreads."""
 
+import random
 import re
 
 from ordersmith.llm.jobs import URL_RULES
-from ordersmith.llm.url_filter import judge_urls
+from ordersmith.llm.url_filter import judge_urls, spread
 
 URLS = [
     None, "", "nothing", "http://A.Example.NET/en/x?q#f", "https://example.com/de/1", "https://sub.example.com/de", "x://org/fr/",
@@ -54,5 +55,28 @@ def test_trust_follows_links_and_distrust_goes_back(spark):
     }
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    chain = [f"h{i}.com" for i in range(14)]
+    rows = [(i, f"http://{host}/", link(to)) for i, (host, to) in enumerate(zip(chain, [*chain[1:], "bad.net"]))]
+    pages = spark.createDataFrame([*rows, (99, "http://bad.net/x", None)], "page_id long, url string, html string")
+    assert {r["verdict"] for r in judge_urls(pages, URL_RULES).collect()} == {"block"}
+
+
+def test_scores_equal_the_converged_walk(spark):
+    rng = random.Random(3)
+    links = sorted({(f"h{rng.randrange(12)}", f"h{rng.randrange(12)}") for _ in range(40)})
+    seeds = {"h0": (1.0, 0.0), "h1": (0.0, 0.5), "h2": (0.0, 0.5)}
+    want = {}
+    for _ in range(300):
+        new = {h: [0.15 * x for x in seeds.get(h, (0, 0))] for h in {*seeds, *(h for pair in links for h in pair)}}
+        for a, b in links:
+            new[b][0] += 0.85 * want.get(a, (0, 0))[0] / sum(x == a for x, _ in links)
+            new[a][1] += 0.85 * want.get(b, (0, 0))[1] / sum(y == b for _, y in links)
+        want = new
+    found = spread(spark.createDataFrame(links, "source string, target string"), spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double"))
+    got = {r["host"]: (r["trust"], r["distrust"]) for r in found.collect()}
+    assert all(abs(x - y) < 1e-4 for h in want for x, y in zip(want[h], got.get(h, (0, 0))))
+
+
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), URL_RULES).count() == 0
