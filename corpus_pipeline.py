@@ -7,6 +7,7 @@ so a lost executor never costs more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersmith.llm import decontamination, fingerprints, jobs, sampled_pieces
 from ordersmith.session import fresh_folder
@@ -25,8 +26,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    matches = decontamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return decontamination.without_contaminated(docs, matches)
+    # Rows with equal ids are told apart by their texts.
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("row", row)
+    matches = decontamination.contaminated(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="row")
+    found = matches.select(F.col("doc_id").alias("row")).distinct()
+    return keyed.join(found, "row", "left_anti").select(*docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

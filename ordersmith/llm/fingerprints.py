@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.components import connected_components
@@ -213,17 +213,29 @@ def one_of_each_group(
 ) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays.
 
-    Of rows that share that id, the first in the order of their texts' hashes stays. Rows without an
-    id can't be told apart in a group, so all of them stay.
+    Of rows that share that id, the first in the order of their texts' hashes stays. Rows with equal
+    ids are told apart by their texts, and only one of them goes if only its text is a copy. Rows
+    without an id all stay.
     """
     checkpoint_root(docs.sparkSession)
-    prints = with_fingerprints(docs, shingle, text_col, id_col).checkpoint()
-    copies = prints.join(near_groups(prints, radius), "fingerprint").where("id <> component_id").select("id")
-    repeated = prints.where("id IS NOT NULL").groupBy("id").count().where("count > 1").select("id")
-    left = docs.join(copies.distinct(), docs[id_col] == F.col("id"), "left_anti")
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    keyed = docs.select(row.alias("row"), F.col(text_col).alias("text"))
+    prints = with_fingerprints(keyed, shingle, "text", "row").select("id.*", "fingerprint").where("id IS NOT NULL").checkpoint()
+    # Groups are named by a fingerprint, as an id may stand in several of them.
+    groups = near_groups(prints.select(F.col("fingerprint").alias("id"), "fingerprint"), radius)
+    first = prints.groupBy("fingerprint").agg(F.min(F.struct("id", "text_hash")).alias("first"))
+    stay = first.join(groups, "fingerprint").groupBy("component_id").agg(F.min("first").alias("first")).select("first.*")
+    rows = prints.groupBy("id", "text_hash").count().checkpoint()
+    own = [F.col(id_col), F.xxhash64(text_col)]
+
+    def among(keys: DataFrame) -> Column:
+        return (own[0] == keys["id"]) & (own[1] == keys["text_hash"])
+
+    copies = rows.join(stay, ["id", "text_hash"], "left_anti").select("id", "text_hash")
+    repeated = rows.where("count > 1").select("id", "text_hash")
+    left = docs.join(copies, among(copies), "left_anti")
     if repeated.isEmpty():
         return left
-    hashed = F.xxhash64(text_col)
-    own = Window.partitionBy(id_col).orderBy(hashed, *[F.col(c) for c in docs.columns if c != id_col])
-    again = left.join(repeated, left[id_col] == repeated["id"], "left_semi").withColumn("__place", F.row_number().over(own))
-    return left.join(repeated, left[id_col] == repeated["id"], "left_anti").union(again.where("__place = 1").drop("__place"))
+    order = Window.partitionBy(*own).orderBy(*[F.col(c) for c in docs.columns if c != id_col])
+    again = left.join(repeated, among(repeated), "left_semi").withColumn("__place", F.row_number().over(order))
+    return left.join(repeated, among(repeated), "left_anti").union(again.where("__place = 1").drop("__place"))

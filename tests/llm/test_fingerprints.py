@@ -76,7 +76,15 @@ def test_one_document_of_each_group_stays(documents):
     left = one_of_each_group(documents(rows), 3, 3)
     assert left.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     ids = sorted((r["doc_id"] for r in left.collect()), key=str)
-    assert ids == [1, 20, 3, None]
+    assert ids == [1, 1, 20, 3, None]
+
+
+def test_rows_with_equal_ids_are_judged_by_their_texts(documents):
+    rng = random.Random(8)
+    a, b, c = (" ".join(f"w{rng.randrange(5000)}" for _ in range(100)) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (3, b), (2, c), (2, c), (4, c)]
+    left = one_of_each_group(documents(rows), 3, 3).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in left) == sorted([(1, a), (2, b), (2, c)])
 
 
 def test_tables_of_documents(spark, documents, tmp_path):

@@ -12,7 +12,7 @@ def test_stages_take_effect(spark, documents, tmp_path):
     rng = random.Random(15)
     prose = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
     item, copy = prose(60), prose(200)
-    rows = [(1, prose(200)), (2, copy), (3, copy), (4, "too short"), (5, f"{prose(90)} {item} {prose(90)}"), (6, f"{prose(90)} a.b@example.com"), (7, None)]
+    rows = [(1, prose(200)), (2, copy), (3, copy), (4, "too short"), (5, f"{prose(90)} {item} {prose(90)}"), (6, f"{prose(90)} a.b@example.com"), (7, None), (6, f"{prose(90)} {item} {prose(90)}")]
     documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
