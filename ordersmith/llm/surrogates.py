@@ -13,11 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LETTER = r"[\p{L}\p{N}]"
+#: Card numbers in groups. Other numbers look alike, so only those that pass the card checksum count.
+_GROUPED_CARD = r"(?!20)[2-6]\d{3}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{4,5})"
+#: Phone numbers without a country code: 415-555-2671, 8 (495) 123-45-67, 06.12.34.56.78, and 030 1234567, but no dates.
+_NATIONAL_PHONE = (
+    r"(?:(?:1[ .-]?)?(?:\(\d{3}\)[ -]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|(?:(?:8[ -]?)?\(\d{3,5}\)|8[ -]\d{3})[ -]?\d{1,3}[ -]\d\d[ -]\d\d"
+    r"|0[1-9](?:\.\d\d){4}"
+    r"|(?!\d\d[/-]\d\d[/-]\d{4})(?=\(?0(?:[ )/-]{0,2}\d){8,14}(?!\d))\(?0\d{1,5}(?:\)[ -]?|[ /-])\d{1,8}(?:[ -]\d{1,8}){0,5})"
+)
 PATTERNS = {
     "email": rf"(?<![\p{{L}}\p{{N}}._%+-])[\p{{L}}\p{{N}}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
-    "secret": rf"(?<!{_LETTER})(?:[0-9a-f]{{32,128}}|[0-9A-F]{{32,128}})(?!{_LETTER})",
-    "card": r"(?<!\d)\d{13,19}(?!\d)",
+    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?(?:\d[ .-](?=\d(?:[ .-]?\d){5}))?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+    rf"|(?<!{_LETTER})(?<!\d[.,:/-]){_NATIONAL_PHONE}(?!{_LETTER})(?![.,:/-]\d))",
+    "secret": rf"(?<!{_LETTER})(?:[0-9a-f]{{32,}}+|[0-9A-F]{{32,}}+)(?!{_LETTER})",
+    "card": rf"(?<!\d)(?:\d{{13,19}}|{_GROUPED_CARD})(?!\d)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "name": r"(?<!\p{L})(?:Mrs?|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|г-н|г-жа|господин|госпожа)\.? "
     r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
@@ -82,26 +92,32 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
-def _card(value: Column, key: str) -> Column:
-    """A number of the same length that passes the card checksum if and only if the old one does."""
+def _fill(layout: Column, digits: Column) -> Column:
+    """The layout with its digits replaced by the given ones, in order."""
+
+    def fill(i: Column) -> Column:
+        own = layout.substr(i, F.lit(1))
+        place = F.length(F.regexp_replace(F.left(layout, i), r"\D", ""))
+        return F.when(own.between("0", "9"), digits.substr(place, F.lit(1))).otherwise(own)
+
+    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(layout)), fill), "")
+
+
+def _card(entity: Column, key: str) -> Column:
+    """A number of the same layout that passes the card checksum if and only if the old one does."""
+    value = F.regexp_replace(entity, r"\D", "")
     body = F.left(value, F.length(value) - 1)
     new = _permute_digits(body, key, "card")
     last = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(new, F.lit("0"))), F.lit(10))
-    return F.concat(new, last.cast("string"))
+    return _fill(entity, F.concat(new, last.cast("string")))
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The same country code and layout around other digits."""
-    code = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=\D))?", 0)
+    """The same country code, or first digit if there is none, and layout around other digits."""
+    code = F.regexp_extract(value, r"^(?:\+(?:\d{1,3}(?=\D))?|\(?\d)", 0)
     layout = value.substr(F.length(code) + 1, F.length(value))
     digits = _permute_digits(F.regexp_replace(layout, r"\D", ""), key, "phone")
-
-    def fill(i: Column) -> Column:
-        own = layout.substr(i, F.lit(1))
-        place = F.length(F.regexp_replace(F.left(layout, i), r"\D", ""))
-        return F.when(own.between("0", "9"), digits.substr(place, F.lit(1))).otherwise(own)
-
-    return F.concat(code, F.array_join(F.transform(F.sequence(F.lit(1), F.length(layout)), fill), ""))
+    return F.concat(code, _fill(layout, digits))
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -120,7 +136,12 @@ def _email(value: Column, key: str) -> Column:
 def _secret(value: Column, key: str) -> Column:
     """As many hexadecimal digits, in the same case; a secret has one surrogate in either case."""
     own = F.lower(value)
-    new = F.left(F.concat(_digest(own, key, "secret"), _digest(own, key, "more")), F.length(value))
+    parts = F.sequence(F.lit(1), F.ceil(F.length(value) / 64).cast("int"))
+    # As a variable of the outer function, the secret is read once and not for each part.
+    drawn = F.transform(
+        F.array(_digest(own, key, "secret")), lambda d: F.array_join(F.transform(parts, lambda i: _digest(F.concat_ws("|", i, d), key, "part")), "")
+    )
+    new = F.left(F.get(drawn, F.lit(0)), F.length(value))
     return F.when(value == own, new).otherwise(F.upper(new))
 
 
@@ -153,17 +174,24 @@ def kind_of(entity: Column) -> Column:
     return (
         F.when(entity.contains("@"), "email")
         .when(entity.startswith("+"), "phone")
-        .when(entity.rlike(r"^\d{13,19}$"), "card")
+        .when(entity.rlike(rf"^(?:\d{{13,19}}|{_GROUPED_CARD})$"), "card")
         .when(entity.rlike("^[0-9a-fA-F]{32,}$"), "secret")
-        .when(entity.rlike(r"^[\d.]+$"), "ip")
-        .otherwise("name")
+        .when(entity.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), "ip")
+        .when(entity.rlike(r"^\p{L}"), "name")
+        .otherwise("phone")
     )
 
 
+def _is_private(entity: Column) -> Column:
+    """False for a number in groups like a card's that fails the card checksum."""
+    return ~entity.rlike(f"^{_GROUPED_CARD}$") | (_luhn_sum(F.regexp_replace(entity, r"\D", "")) % 10 == 0)
+
+
 def surrogate(entity: Column, key: str) -> Column:
     kind = kind_of(entity)
     return (
-        F.when(kind == "email", _email(entity, key))
+        F.when(~_is_private(entity), entity)
+        .when(kind == "email", _email(entity, key))
         .when(kind == "phone", _phone(entity, key))
         .when(kind == "card", _card(entity, key))
         .when(kind == "secret", _secret(entity, key))
@@ -199,7 +227,7 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, b)), "")
     return (
         docs.withColumn("__found", entities(text))
-        .withColumn("n_entities", F.coalesce(F.size("__found"), F.lit(0)))
+        .withColumn("n_entities", F.coalesce(F.size(F.filter("__found", _is_private)), F.lit(0)))
         .withColumn(text_col, F.when(F.col("__found").isNull(), text).otherwise(joined))
         .drop("__found")
     )

@@ -49,6 +49,19 @@ def test_same_entity_same_surrogate_and_no_two_share_one(documents):
     assert all(a == b for a, b in pairs) and len({a for a, _ in pairs}) == len(ips)
 
 
+def test_common_spellings_are_found(documents):
+    # All numbers and secrets are made up for the test.
+    texts = ["(415) 555-2671", "415-555-2671", "1 415.555.2671", "8 (495) 123-45-67", "030 12345678", "+33 6 12 34 56 78", "06.12.34.56.78"]
+    texts += ["4539 5787 6362 1486", "4539-5787-6362-1486", "4539578763621486", "0a" * 100, "7F" * 5000]
+    got = replaced(documents([f"before {t} behind" for t in texts]))
+    new = [got[i][0].removeprefix("before ").removesuffix(" behind") for i in range(len(texts))]
+    assert all(got[i][1] == 1 and new[i] != t and len(new[i]) == len(t) for i, t in enumerate(texts))
+    assert all(re.sub(r"\d", "9", a) == re.sub(r"\d", "9", b) for a, b in zip(new[:10], texts))
+    assert new[7].replace(" ", "") == new[8].replace("-", "") == new[9] and luhn(new[9]) == 0
+    others = ["4539 5787 6362 1487", "2001 2002 2003 2004", "05-03-2021 14:30", "05.03.2021 14:30", "2021-03-05 12:00:00", "12 (2010) 123-145"]
+    assert replaced(documents(others)) == {i: (t, 0) for i, t in enumerate(others)}
+
+
 def test_people_of_one_family_name_stay_apart(documents):
     given = [f"{a}{b}" for a in ("Jan", "Mar", "El", "Ros", "Tam") for b in ("a", "ia", "ine", "ette", "ora", "is")]
     people = [f"{title} {name} {family}" for name in given for title, family in (("Mrs", "Miller"), ("г-жа", "Иванова"))]
