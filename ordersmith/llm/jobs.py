@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm import (
+    byte_pairs,
     decontamination,
     fingerprints,
     licenses,
@@ -44,6 +45,11 @@ def piece_model(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_ranks(folder: str | None = None) -> str:
+    """Path of the byte-level BPE ranks in a folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words, removed words and the digest of what is left of each document without repeated passages."""
     found = passages.repeated_passages(_table(spark, source_dir, "documents"), PASSAGE_WORDS)
@@ -68,6 +74,15 @@ def sampled_encoding(spark: SparkSession, source_dir: str, tokenizer_dir: str |
     )
 
 
+def byte_pair_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of the byte-level BPE ids of each document, and the digest of what they decode to."""
+    with open(byte_ranks(tokenizer_dir), "rb") as file:
+        ranks = file.read()
+    docs = _table(spark, source_dir, "documents").select("doc_id", F.col("text").cast("string").alias("text"))
+    decoded = byte_pairs.decode_documents(byte_pairs.encode_documents(docs, ranks).drop("text"), ranks)
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """License phrases and notices in each document."""
     return licenses.scan(_table(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")
