@@ -93,9 +93,9 @@ def surrogate_texts(spark: SparkSession, source_dir: str, key: str = DEFAULT_KEY
     return replace_personal_data(_table(spark, source_dir, "documents"), key).select("doc_id", "text", "n_entities")
 
 
-def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY, text_col: str = "text") -> DataFrame:
     checkpoint_root(docs.sparkSession)
-    return surrogates.replace_entities(docs, surrogates.distinct_key(docs, key))
+    return surrogates.replace_entities(docs, surrogates.distinct_key(docs, key, text_col), text_col)
 
 
 def warc_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,15 +20,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from ordersmith.llm.words import mix
+from ordersmith.llm.words import mix, with_string
 
 SPACE = "▁"
-SLICE_CHARS = 1 << 22
+SLICE_BYTES = 1 << 20
 LEADING_BITS = 18
 #: Words in a lattice are at most this long; a longer run without spaces is cut between characters.
 LONGEST_WORD = 64
@@ -238,20 +239,22 @@ def encode_documents(
     existing column `pieces` is replaced.
     """
     kept = docs.drop("pieces")
-    rows = kept.withColumns({"__text": F.col(text_col).cast("string"), "__key": F.xxhash64(F.lit(seed), id_col, text_col)})
+    source, at = with_string(kept, text_col)
+    rows = source.withColumn("__key", F.xxhash64(F.lit(seed), id_col, text_col))
     names = [*kept.columns, "pieces"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces.from_model(model, alpha)
         for batch in batches:
-            texts = batch.column(batch.num_columns - 2).to_pylist()
+            lengths = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_pylist()
             keys = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
             begin = size = 0
-            for i, text in enumerate(texts):
-                size += len(text or "")
-                if size < SLICE_CHARS and i + 1 < len(texts):
+            for i, length in enumerate(lengths):
+                size += length
+                if size < SLICE_BYTES and i + 1 < len(lengths):
                     continue
-                found = encode([t or "" for t in texts[begin : i + 1]], keys[begin : i + 1], pieces)
+                texts = batch.column(at).slice(begin, i + 1 - begin).to_pylist()
+                found = encode([t or "" for t in texts], keys[begin : i + 1], pieces)
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found), pa.int32()))
                 part = batch.slice(begin, i + 1 - begin)
@@ -270,7 +273,9 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces.from_model(model, 1.0)
         for batch in batches:
-            texts = [decode(ids.values.to_numpy(), pieces) if ids.is_valid else None for ids in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=names)
+            for begin in range(0, len(batch), 500):
+                part = batch.slice(begin, 500)
+                texts = [decode(ids.values.to_numpy(), pieces) if ids.is_valid else None for ids in part.column(at)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=names)
 
     return kept.mapInArrow(run, StructType([*kept.schema, StructField("decoded", StringType())]))

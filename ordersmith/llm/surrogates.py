@@ -207,7 +207,9 @@ def entities(text: Column) -> Column:
 
 def distinct_key(docs: DataFrame, key: str, text_col: str = "text", attempts: int = 8) -> str:
     """The key, or the first variation of it, under which no two entities of the corpus share a surrogate."""
-    found = docs.select(F.explode(entities(F.col(text_col).cast("string"))).alias("entity")).distinct().checkpoint()
+    found = docs.select(F.explode(entities(F.col(text_col).cast("string"))).alias("entity")).distinct()
+    # Few bytes but much work: a fixed number of partitions keeps Spark from merging them into one task.
+    found = found.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "entity").checkpoint()
     for attempt in range(attempts):
         own = f"{key}#{attempt}" if attempt else key
         clashes = found.groupBy(surrogate(F.col("entity"), own).alias("new")).count().where("count > 1")

@@ -7,10 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ordersmith.llm.words import Words, mix, slices
+from ordersmith.llm.words import Words, mix, slices, with_string
 
 COUNTS = (
     "n_words",
@@ -95,15 +94,15 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     with a word that equal an earlier line, and `n_symbols` the characters of `#*$%&|<>`.
     """
     kept = docs.drop(*[c for c in COUNTS if c != text_col])
-    source = kept.withColumn("__text", F.col(text_col).cast("string"))
+    source, at = with_string(kept, text_col)
     names = [f.name for f in kept.schema] + list(COUNTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, words in slices(batch.column(batch.num_columns - 1)):
+            for begin, words in slices(batch.column(at)):
                 part = batch.slice(begin, len(words.texts))
                 found = counts(words)
-                columns = [part.column(k) for k in range(part.num_columns - 1)]
+                columns = [part.column(k) for k in range(len(names) - len(COUNTS))]
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(found[c].astype(np.int64)) for c in COUNTS], names=names)
 
     return source.mapInArrow(run, StructType([*kept.schema, *(StructField(c, LongType()) for c in COUNTS)]))

@@ -13,6 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 SLICE_BYTES = 1 << 20
 LONG_WORD = 64
@@ -99,6 +102,16 @@ def of_texts(texts: list[bytes]) -> Words:
     return Words(texts, data, text_starts, starts, ends, first, in_word)
 
 
+def with_string(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The rows and the place of the column as a string; only one of another type is added once more, at the end.
+
+    Rows on their way to Python should carry each text once, as every task holds a whole batch of them.
+    """
+    if isinstance(rows.schema[column].dataType, StringType):
+        return rows, rows.columns.index(column)
+    return rows.withColumn("__text", F.col(column).cast("string")), len(rows.columns)
+
+
 def slices(column: pa.Array, prepare: Callable[[bytes], bytes] | None = None) -> Iterator[tuple[int, Words]]:
     """(index of the first text, words) for consecutive slices of a string column; null is the empty text.
 

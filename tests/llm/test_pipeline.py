@@ -24,6 +24,19 @@ def test_stages_take_effect(spark, documents, tmp_path):
     assert sampled_pieces.decode(np.array(found[1]["pieces"]), pieces) == rows[0][1]
 
 
+def test_documents_keep_their_columns(spark, documents, tmp_path):
+    """Columns that are named like those that the stages work with come through unchanged."""
+    rng = random.Random(16)
+    text = " ".join(f"w{rng.randrange(5000)}" for _ in range(200))
+    docs = documents([(1, text), (2, "too short")]).selectExpr("*", "-1 AS n_words", "'mine' AS kept", "'own' AS `row`", "7 AS n_entities", "'r' AS rule", "5 AS id")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "no such words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [tuple(r)[5:11] for r in found] == [(-1, "mine", "own", 7, "r", 5)]
+    assert found[0]["lossless"] and found[0]["text"] == text
+
+
 def test_no_documents(spark, documents, tmp_path):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
