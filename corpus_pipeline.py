@@ -1,7 +1,8 @@
 """The corpus pipeline: documents in, clean and tokenised documents out.
 
 Each stage takes the documents that the one before it returned, and is written and read again,
-so a lost executor never costs more than one stage.
+so a lost executor never costs more than one stage. All columns of the documents pass through
+as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -10,13 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm import decontamination, fingerprints, jobs, sampled_pieces
+from ordersmith.llm import quality_rules as rules
 from ordersmith.session import fresh_folder
 
 
+def _renamed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with names that no stage uses for columns of its own, and the new name of each column."""
+    names = {c: f"document_column_{k}" for k, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return jobs.judge_quality(docs, labels).where("kept").select(*docs.columns)
+    learned = rules.rules_from_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    own, names = _renamed(docs)
+    return rules.judge(own, learned, names["text"]).where("kept").select(*own.columns).toDF(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,23 +35,29 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
+    own, names = _renamed(docs)
     # Rows with equal ids are told apart by their texts.
-    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = docs.withColumn("row", row)
-    matches = decontamination.contaminated(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="row")
+    keyed = own.withColumn("row", F.struct(names["doc_id"], F.xxhash64(names["text"]).alias("text_hash")))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    matches = decontamination.contaminated(keyed, benchmark, id_col="row", text_col=names["text"])
     found = matches.select(F.col("doc_id").alias("row")).distinct()
-    return keyed.join(found, "row", "left_anti").select(*docs.columns)
+    return keyed.join(found, "row", "left_anti").select(*own.columns).toDF(*docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates."""
-    return jobs.replace_personal_data(docs).select(*docs.columns)
+    own, names = _renamed(docs)
+    return jobs.replace_personal_data(own, text_col=names["text"]).select(*own.columns).toDF(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the sampled SentencePiece ids of each text."""
+    """Add the sampled SentencePiece ids of each text as `pieces`, and as `lossless` whether they decode to it."""
     with open(jobs.piece_model(), "rb") as file:
-        return sampled_pieces.encode_documents(docs, file.read())
+        model = file.read()
+    decoded = sampled_pieces.decode_documents(sampled_pieces.encode_documents(docs, model), model)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    kept = [c for c in docs.columns if c not in ("pieces", "lossless")]
+    return decoded.select(*kept, "pieces", same.alias("lossless"))
 
 
 STAGES = [
