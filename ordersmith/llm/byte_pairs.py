@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -56,11 +56,12 @@ def _classed_otherwise() -> tuple[frozenset[str], str]:
 
 
 class Vocabulary(dict):
-    """Ids of pre-tokens as little-endian bytes, worked out when a pre-token is first seen."""
+    """Ids of pre-tokens and spaced words as little-endian bytes, worked out when one is first seen."""
 
     def __init__(self, ranks_file: bytes, pattern: str):
-        self.ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks_file.splitlines())}
-        self.bytes_of = {rank: piece for piece, rank in self.ranks.items()}
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks_file.splitlines())}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self.bytes_of = {rank: piece for piece, rank in ranks.items()}
         self.pattern = regex.compile(pattern)
 
     @classmethod
@@ -70,39 +71,13 @@ class Vocabulary(dict):
         return cls(ranks_file, pattern)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.merge(piece.encode()), "<u4").tobytes()
+        ids = array("I", self.encoding.encode_ordinary(piece)).tobytes()
         if len(self) >= CACHED_PIECES:
             self.clear()
         if len(piece) <= 64:
             self[piece] = ids
         return ids
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one pre-token: again and again, its neighbours of lowest rank (the first of equals) become one."""
-        ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        size = len(piece)
-        after = [*range(1, size + 1), size]  # where the part that starts here ends; 0 once it has been joined
-        before = [*range(-1, size)]
-        pairs = [(ranks[piece[i : i + 2]], i, i + 2) for i in range(size - 1) if piece[i : i + 2] in ranks]
-        heapify(pairs)
-        while pairs:
-            _, start, end = heappop(pairs)
-            middle = after[start]
-            if not middle or middle >= size or after[middle] != end:
-                continue
-            after[start], after[middle], before[end] = end, 0, start
-            if end < size and (rank := ranks.get(piece[start : after[end]])) is not None:
-                heappush(pairs, (rank, start, after[end]))
-            if start and (rank := ranks.get(piece[before[start] : end])) is not None:
-                heappush(pairs, (rank, before[start], end))
-        ids, start = [], 0
-        while start < size:
-            ids.append(ranks[piece[start : after[start]]])
-            start = after[start]
-        return ids
-
     def pieces(self, text: str) -> list[str]:
         """The pre-tokens of a text."""
         if text.isascii():
@@ -114,7 +89,11 @@ class Vocabulary(dict):
         return [text[m.start() : m.end()] for m in self.pattern.finditer(same)]
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.pieces(text)))
+        """Ids of a text. A single space always begins a pre-token, so words are looked up one by one."""
+        if "  " in text or not text:
+            return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        first, *others = text.split(" ")
+        return (self[first] if first else b"") + b"".join([self[" " + word] for word in others])
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
@@ -220,7 +199,7 @@ def encode_documents(
     """The rows with `tokens`, the ids of their texts, behind them; a column of that name is replaced.
 
     `ranks_file` is the content of a .tiktoken file, and the ids are those that the library of that name gives
-    without special tokens. A null or empty text has no ids. Equal rows are encoded alike, each for itself.
+    without special tokens. In `pattern`, a space may only begin a pre-token or be one with other white space. A null or empty text has no ids. Equal rows are encoded alike, each for itself.
     """
     kept = docs.drop(TOKENS)
     is_long = F.coalesce(F.char_length(F.col(text_col)) > chunk_chars, F.lit(False))

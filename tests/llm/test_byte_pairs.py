@@ -14,7 +14,7 @@ from ordersmith.llm import byte_pairs, jobs
 
 ODD = [
     None, "", " ", "   ", "\n\n  x", "it's  we'll\t\n they're'", "'", "''re 're", "1234 ١٢٣ ½", "naïve Ünïcode 中文 текст",
-    "emoji 🙂🙂👩‍👩‍👧", "\x00\x1c\x85  a", "՘a꟎bc \U00011de0 1", "a" * 5000, " " * 3000 + "end", "ab" * 40 + "\n" * 99 + "z", "<|endoftext|>",
+    "a\n b \n c \t\td \u00a0 e\n\n f ", " x", "x ", "a \n", "emoji 🙂🙂👩‍👩‍👧", "\x00\x1c\x85  a", "՘a꟎bc \U00011de0 1", "a" * 5000, " " * 3000 + "end", "ab" * 40 + "\n" * 99 + "z", "<|endoftext|>",
 ]
 
 
@@ -61,13 +61,6 @@ def test_chunks_meet(spark, ranks):
     assert len(found[0]["cuts"]) == -(-len(text) // 1000) - 1
 
 
-def test_long_run_is_merged_fast(ranks, expected):
-    vocabulary = byte_pairs.Vocabulary.load(ranks, byte_pairs.PATTERN)
-    rng = random.Random(15)
-    for text in ("ab" * 20_000, "".join(rng.choice("abcdeé") for _ in range(30_000))):
-        assert vocabulary.merge(text.encode()) == expected(text)
-
-
 def test_no_documents(documents, ranks):
     assert byte_pairs.decode_documents(byte_pairs.encode_documents(documents([]), ranks), ranks).count() == 0
 
