@@ -1,12 +1,10 @@
 """Incremental maintenance of keyed tables: merge a batch by key, rewriting only what it touches.
 
-A keyed table is Parquet partitioned by a hash bucket of its key. A merge
-reads only the buckets its batch touches, computes their new content and
-overwrites exactly those buckets with dynamic partition overwrite, in one
-Spark job. Dynamic overwrite stages its output and swaps the buckets only at
-commit, so the job may read the buckets it replaces: a task retried after a
-lost executor still reads the old files. Merges are idempotent: merging the
-same batch again leaves the table as it was.
+A keyed table is a versioned table (`sources/versions.py`). Its parts are either hash buckets of the key
+or periods. With periods, all rows of a key stand in the period in which the key was first seen: the
+table's own key column, read alone, is the index that tells it. A batch of new rows then touches
+the latest parts and few others, however large the table has grown. Merges are idempotent: merging
+the same batch again leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -15,14 +13,15 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordersmith import config
-from ordersmith.operators import keep_first
+from ordersmith.operators import checked_broadcast, keep_first
 from ordersmith.plans import cleaning, marts
 from ordersmith.schemas import CLEAN_ORDERS, ORDER_COLUMNS, RAW_ORDER_ITEMS, RAW_ORDER_PAYMENTS, RAW_ORDERS
+from ordersmith.sources.versions import PART, listed_parts, read_parts, read_version, write_version
 
 BUCKET = "key_bucket"
 BATCH = "batch_id"
@@ -32,42 +31,28 @@ BATCH = "batch_id"
 DEFAULT_BUCKETS = 16
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+def _parts_of(rows: DataFrame) -> list[str]:
+    return [r[0] for r in rows.select(PART).distinct().collect()]
 
 
-def _rewrite(content: DataFrame, path: str, touched: DataFrame | None = None) -> None:
-    """Overwrite the buckets present in `content` (and the `touched` ones).
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType, key: str, version: int | None = None) -> DataFrame:
+    """A keyed table, by default in its latest version; empty before the first merge."""
+    return read_version(spark, path, schema, version)
 
-    A touched bucket left without rows gets one placeholder row (NULL key),
-    so its old files are replaced too; readers drop placeholders.
-    """
-    if touched is not None:
-        empty = touched.join(content.select(BUCKET).distinct(), BUCKET, "left_anti")
-        fill = empty.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in content.schema.fields if f.name != BUCKET], BUCKET
-        ).select(*content.columns)
-        content = content.unionByName(fill)
-    (
-        content.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
 
+def _in_first_period(batch: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The batch with each key's rows in the part that the table has it in, else in the first one of the batch.
 
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
-    """A keyed table without its bucket column and placeholder rows."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(full).parquet(path).where(F.col(key).isNotNull()).drop(BUCKET)
+    `known` is the table's key column, each key once. The batch's keys go to where it is read, if they are few.
+    """
+    first = batch.groupBy(key).agg(F.min(PART).alias("first_part"))
+    found = known.join(checked_broadcast(first.select(key)), key, "left_semi").withColumnRenamed(PART, "known_part")
+    home = first.join(found, key, "left").select(key, F.coalesce("known_part", "first_part").alias(PART))
+    return batch.drop(PART).join(home, key)
 
 
 def merge_keep_first(
@@ -77,20 +62,25 @@ def merge_keep_first(
     key: str,
     order_by: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
-) -> None:
+    period: Column | None = None,
+) -> int:
     """Merge `batch` into the keyed table at `path`, keeping per key the first row by `order_by`.
 
     Old and new rows of a key compete exactly as in a full keep-first, so the
     table after any sequence of merges equals keep-first over all batches.
+    The parts are buckets of the key, or the given period (a string column) in
+    which a key is first seen. Returns the number of the new version.
     """
-    tagged = batch.where(F.col(key).isNotNull()).withColumn(BUCKET, bucket_of([key], buckets))
-    current = _exists(spark, path, tagged.schema)
-    rows = tagged
-    if current is not None:
-        touched = tagged.select(BUCKET).distinct()
-        old = current.join(touched, BUCKET, "left_semi").where(F.col(key).isNotNull())
-        rows = old.select(*tagged.columns).unionByName(tagged)
-    _rewrite(keep_first(rows, [key], order_by), path)
+    before = listed_parts(spark, path)
+    rows = batch.where(F.col(key).isNotNull())
+    if period is None:
+        tagged = rows.withColumn(PART, bucket_of([key], buckets).cast("string"))
+    else:
+        tagged = _in_first_period(rows.withColumn(PART, period), read_parts(spark, before[1], T.StructType([batch.schema[key]])), key)
+    touched = _parts_of(tagged)
+    old = read_parts(spark, before[1], batch.schema, touched)
+    merged = keep_first(old.unionByName(tagged.select(*old.columns)), [key], order_by)
+    return write_version(merged, path, touched, before, filled=True)
 
 
 def replace_keys(
@@ -100,18 +90,40 @@ def replace_keys(
     touched_keys: DataFrame,
     key: str,
     buckets: int = DEFAULT_BUCKETS,
-) -> None:
+) -> int:
     """Every row whose key is in `touched_keys` is replaced by the rows of `new_rows` with that key
-    (none, if it has none)."""
-    tagged = new_rows.withColumn(BUCKET, bucket_of([key], buckets))
+    (none, if it has none). Returns the number of the new version."""
+    part = bucket_of([key], buckets).cast("string")
     keys = touched_keys.select(key).where(F.col(key).isNotNull()).distinct()
-    touched = keys.select(bucket_of([key], buckets).alias(BUCKET)).distinct()
-    current = _exists(spark, path, tagged.schema)
-    content = tagged
-    if current is not None:
-        old = current.join(touched, BUCKET, "left_semi").where(F.col(key).isNotNull())
-        content = old.join(keys, key, "left_anti").select(*tagged.columns).unionByName(tagged)
-    _rewrite(content, path, touched)
+    touched = _parts_of(keys.select(part.alias(PART)))
+    before = listed_parts(spark, path)
+    old = read_parts(spark, before[1], new_rows.schema, touched).join(keys, key, "left_anti")
+    content = old.unionByName(new_rows.withColumn(PART, part).select(*old.columns))
+    return write_version(content, path, touched, before)
+
+
+def changed_rows(spark: SparkSession, path: str, schema: T.StructType, key: str, old: int, new: int) -> DataFrame:
+    """The rows of version `new` whose key version `old` lacks, or has with other values.
+
+    Returns the key, `change` (added or changed), `changed_columns` (names of the columns that
+    differ, in table order; null if added), and the two rows as `before` and `after`. Two NULLs are
+    equal. Parts that both versions share are not read.
+    """
+    first, last = (listed_parts(spark, path, v)[1] for v in (old, new))
+    moved = [p for p in last if first.get(p) != last[p]]
+    was = read_parts(spark, first, schema, moved).select(F.col(key).alias("__key"), F.struct(*schema.names).alias("before"))
+    now = read_parts(spark, last, schema, moved).select(key, F.struct(*schema.names).alias("after"))
+    both = now.join(was, F.col(key) == F.col("__key"), "left").drop("__key")
+    names = [F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), F.lit(c)) for c in schema.names]
+    added = F.col("before").isNull()
+    rows = both.select(
+        key,
+        F.when(added, "added").otherwise("changed").alias("change"),
+        F.when(~added, F.concat_ws(",", *names)).alias("changed_columns"),
+        "before",
+        "after",
+    )
+    return rows.where("change = 'added' OR changed_columns != ''")
 
 
 def store_batch(
@@ -146,14 +158,26 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType, touched: DataF
 # ---------------------------------------------------------------- clean orders
 
 
-def merge_raw_orders(spark: SparkSession, path: str, raw_batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Clean a batch of raw orders and merge it into the clean orders table at `path`."""
+def merge_raw_orders(spark: SparkSession, path: str, raw_batch: DataFrame) -> int:
+    """Clean a batch of raw orders and merge it into the clean orders table at `path`.
+
+    The table's parts are purchase months: an order stays in the month in which it was first seen,
+    `undated` if its first row had no purchase time. Returns the number of the new version.
+    """
     named = cleaning.name_order_columns(raw_batch)
-    merge_keep_first(spark, path, named, "order_id", ORDER_COLUMNS[1:], buckets)
+    month = F.coalesce(F.date_format("order_purchase_timestamp", "yyyy-MM"), F.lit("undated"))
+    return merge_keep_first(spark, path, named, "order_id", ORDER_COLUMNS[1:], period=month)
+
 
+def read_clean_orders(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    return read_keyed(spark, path, CLEAN_ORDERS, "order_id", version)
 
-def read_clean_orders(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed(spark, path, CLEAN_ORDERS, "order_id")
+
+def clean_order_changes(spark: SparkSession, path: str, old: int, new: int) -> DataFrame:
+    """Orders that a later version of the clean orders table added or changed, with their old and new status."""
+    return changed_rows(spark, path, CLEAN_ORDERS, "order_id", old, new).select(
+        "order_id", "change", "changed_columns", F.col("before.order_status").alias("old_status"), F.col("after.order_status").alias("new_status")
+    )
 
 
 # ---------------------------------------------------------------- order facts
