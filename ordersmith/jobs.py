@@ -10,14 +10,15 @@ folder of the session's shared checkpoint root.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith import config
 from ordersmith.inputs import Inputs
-from ordersmith.plans import analytics, cleaning, marts, pipeline, profiling, quality, reports
-from ordersmith.sources.catalog import evolve_and_append, register_raw_tables as register_raw
+from ordersmith.plans import analytics, buying, cleaning, marts, pipeline, profiling, quality, reports, star
+from ordersmith.sources.catalog import evolve_and_append, register_raw_tables as register_raw, register_views
 from ordersmith.sources.csv_landing import write_csv_landing
 from ordersmith.sources.raw import raw_path, read_raw
 from ordersmith.schemas import RAW_SCHEMAS
@@ -25,14 +26,38 @@ from ordersmith.session import fresh_folder
 from ordersmith.sources.tables import read_table, write_table
 
 
+def written(zone: str, table: str, partition_by: tuple[str, ...] = (), cluster_by: tuple[str, ...] = ()):
+    """Make a job write its rows as `<output_root>/<zone>/<table>`, replacing earlier output, and return them read back.
+
+    Without an `output_root` the table goes to a fresh folder of the session's shared checkpoint root.
+    """
+
+    def of(job):
+        @wraps(job)
+        def run(spark: SparkSession, source_dir: str, *args, output_root: str | None = None, **options) -> DataFrame:
+            rows = job(spark, source_dir, *args, **options)
+            root = output_root or fresh_folder(spark, table)
+            write_table(rows, root, zone, table, partition_by, register=output_root is not None, cluster_by=cluster_by)
+            return read_table(spark, root, zone, table, schema=rows.schema).select(*rows.columns)
+
+        return run
+
+    return of
+
+
+CLEAN, ISSUES = config.CLEAN_ZONE, config.ISSUES_ZONE
+
+
 # ---------------------------------------------------------------- cleaners
 
 
+@written(CLEAN, "orders")
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean raw orders: named columns, parsed times, normalised status, one row per order."""
     return Inputs(spark, source_dir).orders
 
 
+@written(CLEAN, "customers")
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean raw customers: one row per person, normalised city and state, valid states only."""
     return Inputs(spark, source_dir).customers
@@ -43,21 +68,25 @@ def clean_customers_by_customer_id(spark: SparkSession, source_dir: str) -> Data
     return Inputs(spark, source_dir).customers_by_account
 
 
+@written(CLEAN, "order_items")
 def clean_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean raw order lines: typed line number and shipping date, non-negative prices, line totals."""
     return Inputs(spark, source_dir).items
 
 
+@written(CLEAN, "payments")
 def clean_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean raw payments: order and positive amount required, exact repeats removed."""
     return Inputs(spark, source_dir).payments
 
 
+@written(CLEAN, "products")
 def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean raw products: fixed column names, English category attached, package volume added."""
     return Inputs(spark, source_dir).products
 
 
+@written(CLEAN, "sellers")
 def clean_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean raw sellers: id required, normalised city and state, one row per seller, valid states only."""
     return Inputs(spark, source_dir).sellers
@@ -71,24 +100,28 @@ def capped_cleaning_sample(spark: SparkSession, source_dir: str, n: int = 1000)
 # ---------------------------------------------------------------- checks
 
 
+@written(ISSUES, "orphaned_orders_oi")
 def orders_without_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exception table: clean orders with no clean line at all."""
     i = Inputs(spark, source_dir)
     return quality.orders_without_items(i.orders, i.items)
 
 
+@written(ISSUES, "orphaned_oi_orders")
 def items_without_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exception table: clean lines whose order is missing or unknown."""
     i = Inputs(spark, source_dir)
     return quality.items_without_order(i.items, i.orders)
 
 
+@written(ISSUES, "orphaned_oi_products")
 def items_without_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exception table: clean lines whose product is not among clean products."""
     i = Inputs(spark, source_dir)
     return quality.items_without_product(i.items, i.products)
 
 
+@written(ISSUES, "orphaned_payments_orders")
 def payments_without_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exception table: clean payments whose order is unknown."""
     i = Inputs(spark, source_dir)
@@ -105,6 +138,7 @@ def payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.payment_totals(Inputs(spark, source_dir).payments)
 
 
+@written(ISSUES, "inconsistent_payments")
 def payment_mismatches(
     spark: SparkSession, source_dir: str, tolerance: float = config.PAYMENT_TOLERANCE
 ) -> DataFrame:
@@ -115,15 +149,18 @@ def payment_mismatches(
 
 def payment_mismatches_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose amount due and amount paid differ at all."""
-    return payment_mismatches(spark, source_dir, tolerance=0.0)
+    i = Inputs(spark, source_dir)
+    return quality.payment_mismatches(i.items, i.payments, tolerance=0.0)
 
 
+@written(ISSUES, "delivered_no_payments")
 def delivered_unpaid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered orders that have no clean payment."""
     i = Inputs(spark, source_dir)
     return quality.delivered_unpaid(i.orders, i.payments)
 
 
+@written(ISSUES, "cancelled_with_payments")
 def cancelled_paid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders with status 'cancelled' that have a clean payment."""
     i = Inputs(spark, source_dir)
@@ -142,18 +179,30 @@ def items_with_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.items_with_products(i.items, i.products)
 
 
+@written(ISSUES, "non_positive_prices")
 def non_positive_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejects: raw lines whose price is zero or negative."""
     return quality.non_positive_prices(Inputs(spark, source_dir).raw_order_items)
 
 
+@written(ISSUES, "impossible_order_timelines")
+def impossible_order_timelines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exception table: clean orders with a milestone before one that must come first."""
+    return quality.impossible_timelines(Inputs(spark, source_dir).orders)
+
+
 # ---------------------------------------------------------------- marts
 
 
+def _line_facts(i: Inputs, as_of: str | None = config.DEFAULT_AS_OF) -> DataFrame:
+    return marts.line_item_facts(i.orders, i.customers, i.items, i.products, i.payments, as_of=as_of)
+
+
 def _order_facts(i: Inputs, as_of: str | None, **kw) -> DataFrame:
     return marts.order_facts(i.orders, i.customers, i.items, i.payments, as_of=as_of, **kw)
 
 
+@written(CLEAN, "order_facts_table", ("year", "month"), ("order_id",))
 def order_facts(spark: SparkSession, source_dir: str, as_of: str | None = config.DEFAULT_AS_OF) -> DataFrame:
     """Order fact table: one row per paid order with customer, amounts, payment status, counts and delivery days."""
     return _order_facts(Inputs(spark, source_dir), as_of)
@@ -166,17 +215,19 @@ def order_facts_include_unpaid(
     return _order_facts(Inputs(spark, source_dir), as_of, include_unpaid=True)
 
 
+@written(CLEAN, "order_facts_by_month_table", ("year", "month"), ("order_id",))
 def order_facts_by_purchase_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order fact table stamped with each order's purchase year and month."""
     return _order_facts(Inputs(spark, source_dir), None, period="purchase")
 
 
+@written(CLEAN, "order_line_item_facts_table", ("year", "month"), ("order_id", "product_id"))
 def line_item_facts(spark: SparkSession, source_dir: str, as_of: str | None = config.DEFAULT_AS_OF) -> DataFrame:
     """Line fact table: one row per paid order, customer row and known product on its lines."""
-    i = Inputs(spark, source_dir)
-    return marts.line_item_facts(i.orders, i.customers, i.items, i.products, i.payments, as_of=as_of)
+    return _line_facts(Inputs(spark, source_dir), as_of)
 
 
+@written(CLEAN, "customer_summary_table", ("customer_state",), ("customer_id",))
 def customer_summary(spark: SparkSession, source_dir: str, as_of: str | None = config.DEFAULT_AS_OF) -> DataFrame:
     """Lifetime KPIs and a segment per customer of the order fact table."""
     facts = _order_facts(Inputs(spark, source_dir), as_of)
@@ -192,53 +243,41 @@ def customer_summary_by_customer_id(
     return marts.customer_summary(facts, as_of=as_of)
 
 
+@written(CLEAN, "product_performance_table")
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product performance per product, English category and pair of whole-order totals."""
-    return marts.product_performance(line_item_facts(spark, source_dir), grain="order_totals")
+    return marts.product_performance(_line_facts(Inputs(spark, source_dir)), grain="order_totals")
 
 
 def product_performance_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product performance with one row per product: value of the orders containing it."""
-    return marts.product_performance(line_item_facts(spark, source_dir), grain="product")
+    return marts.product_performance(_line_facts(Inputs(spark, source_dir)), grain="product")
 
 
 # ---------------------------------------------------------------- reports
 
 
-def _summary(i: Inputs, run_ts: str | None, as_of: str | None) -> DataFrame:
-    counted = {
-        "total_orders_processed": i.orders,
-        "total_order_items_processed": i.items,
-        "total_payments_processed": i.payments,
-        "orphaned_orders_count": quality.orders_without_items(i.orders, i.items),
-        "orphaned_order_items_count": quality.items_without_order(i.items, i.orders),
-        "invalid_product_references_count": quality.items_without_product(i.items, i.products),
-        "orphaned_payments_count": quality.payments_without_order(i.payments, i.orders),
-        "payment_mismatch_count": quality.payment_mismatches(i.items, i.payments),
-        "delivered_but_unpaid_count": quality.delivered_unpaid(i.orders, i.payments),
-        "cancelled_but_paid_count": quality.cancelled_paid(i.orders, i.payments),
-    }
-    return reports.quality_summary(counted, _order_facts(i, as_of), run_ts)
+def _summary(i: Inputs, run_ts: str | None) -> DataFrame:
+    return reports.summary_in_one_pass(i.orders, i.customers, i.items, i.payments, i.products, run_ts)
 
 
 def quality_summary(
-    spark: SparkSession,
-    source_dir: str,
-    run_ts: str | None = config.DEFAULT_RUN_TS,
-    as_of: str | None = config.DEFAULT_AS_OF,
+    spark: SparkSession, source_dir: str, run_ts: str | None = config.DEFAULT_RUN_TS, output_root: str | None = None
 ) -> DataFrame:
-    """One-row data quality summary: volumes cleaned and counts of every detected issue."""
-    return _summary(Inputs(spark, source_dir), run_ts, as_of)
+    """One-row data quality summary, appended to the history of summaries once per run timestamp."""
+    run_ts = pipeline.resolve_run_ts(spark, run_ts)
+    root = output_root or fresh_folder(spark, pipeline.SUMMARY_TABLE)
+    return pipeline.append_report(_summary(Inputs(spark, source_dir), run_ts), root, pipeline.SUMMARY_TABLE, run_ts)
 
 
 def issues_log(
-    spark: SparkSession,
-    source_dir: str,
-    run_ts: str | None = config.DEFAULT_RUN_TS,
-    as_of: str | None = config.DEFAULT_AS_OF,
+    spark: SparkSession, source_dir: str, run_ts: str | None = config.DEFAULT_RUN_TS, output_root: str | None = None
 ) -> DataFrame:
-    """Seven-row issues log: one row per issue type with its description and count."""
-    return reports.issues_log(_summary(Inputs(spark, source_dir), run_ts, as_of))
+    """Seven-row issues log, one row per issue type, appended to the log table once per run timestamp."""
+    run_ts = pipeline.resolve_run_ts(spark, run_ts)
+    root = output_root or fresh_folder(spark, pipeline.ISSUES_TABLE)
+    rows = reports.issues_log(_summary(Inputs(spark, source_dir), run_ts))
+    return pipeline.append_report(rows, root, pipeline.ISSUES_TABLE, run_ts)
 
 
 # ---------------------------------------------------------------- analytics
@@ -246,7 +285,7 @@ def issues_log(
 
 def monthly_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid orders, amounts due and paid per purchase month and customer state."""
-    return analytics.monthly_revenue_by_state(order_facts_by_purchase_month(spark, source_dir))
+    return analytics.monthly_revenue_by_state(_order_facts(Inputs(spark, source_dir), None, period="purchase"))
 
 
 def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,7 +330,8 @@ def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_status_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, lifetime value and orders per state and customer segment."""
-    return analytics.customer_status_by_state(customer_summary(spark, source_dir))
+    facts = _order_facts(Inputs(spark, source_dir), config.DEFAULT_AS_OF)
+    return analytics.customer_status_by_state(marts.customer_summary(facts))
 
 
 def repeat_purchase_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -314,12 +354,12 @@ def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct customers and persons reached by each product."""
-    return analytics.approx_product_reach(line_item_facts(spark, source_dir))
+    return analytics.approx_product_reach(_line_facts(Inputs(spark, source_dir)))
 
 
 def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of delivery days per state."""
-    return analytics.approx_delivery_quantiles(order_facts(spark, source_dir))
+    return analytics.approx_delivery_quantiles(_order_facts(Inputs(spark, source_dir), config.DEFAULT_AS_OF))
 
 
 def approx_monthly_active_persons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -338,6 +378,22 @@ def sampled_order_audit(spark: SparkSession, source_dir: str, fraction: float =
     return analytics.sampled_order_audit(order_facts_include_unpaid(spark, source_dir), fraction, seed)
 
 
+def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight as a share of goods value per English category and purchase month."""
+    return buying.freight_share(category_monthly_sales(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair of products found in one order, with its lift over chance."""
+    return buying.products_bought_together(Inputs(spark, source_dir).items)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the people who first bought in a month, how many bought again each month after it."""
+    i = Inputs(spark, source_dir)
+    return buying.cohort_retention(i.orders, i.customers_by_account)
+
+
 # ---------------------------------------------------------------- profiling
 
 
@@ -447,6 +503,61 @@ def daily_run(
     return pipeline.daily_run(spark, source_dir, root, as_of, run_ts)
 
 
+def _counted(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """One row per table with its number of rows, in a single query."""
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(key).alias(name), "rows") for key, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def item_reconciliation_run(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the lines with their products, the rejected prices and the strict reconciliation; count each table read back."""
+    root = output_root or fresh_folder(spark, "item-reconciliation")
+    i = Inputs(spark, source_dir)
+    tables = {
+        "items_with_products": (quality.items_with_products(i.items, i.products), CLEAN, (), ()),
+        "non_positive_prices": (quality.non_positive_prices(i.raw_order_items), ISSUES, (), ()),
+        "order_items": (quality.payment_mismatches(i.items, i.payments, tolerance=0.0), ISSUES, (), ()),
+    }
+    counts = _counted(pipeline.write_all(tables, root), "table_name")
+    return counts.select(F.when(F.col("table_name") == "items_with_products", CLEAN).otherwise(ISSUES).alias("zone"), "table_name", "rows")
+
+
+def sales_star_schema(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write every clean line as a fact with its product, seller and customer dimensions; return the facts."""
+    root = output_root or fresh_folder(spark, "star-schema")
+    i = Inputs(spark, source_dir)
+    tables = {
+        "sales_facts": star.sales_facts(i.items, i.orders, i.customers_by_account, i.products, i.sellers),
+        "product_dimension": star.dimension(i.products, "product_id"),
+        "seller_dimension": star.dimension(i.sellers, "seller_id"),
+        "customer_dimension": star.dimension(i.customers_by_account, "customer_id"),
+    }
+    return pipeline.write_all({name: (df, CLEAN, (), ()) for name, df in tables.items()}, root)["sales_facts"]
+
+
+def sql_views(
+    spark: SparkSession, source_dir: str, output_root: str | None = None, as_of: str | None = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Open the clean tables, order totals and marts to SQL as twelve views of the session; count each one's rows.
+
+    The clean tables are written once, and the views read them from there.
+    """
+    clean = pipeline.run_cleaning(spark, source_dir, output_root or fresh_folder(spark, "sql-views"))
+    orders, customers, items, payments = (clean[t] for t in ("orders", "customers", "order_items", "payments"))
+    facts = marts.order_facts(orders, customers, items, payments, as_of=as_of)
+    lines = marts.line_item_facts(orders, customers, items, clean["products"], payments, as_of=as_of)
+    views = clean | {
+        "total_oi": quality.item_totals(items),
+        "total_p": quality.payment_totals(payments),
+        "order_facts_table": facts,
+        "order_line_item_facts_table": lines,
+        "customer_summary_table": marts.customer_summary(facts, as_of=as_of),
+        "product_performance_table": marts.product_performance(lines),
+    }
+    register_views(views)
+    return _counted({name: spark.table(name) for name in views}, "view_name")
+
+
 class RunStopped(RuntimeError):
     """Raised by a progress hook to stop a run part-way."""
 

@@ -215,6 +215,23 @@ def customer_summary(
     )
 
 
+def _orders_and_customers(line_facts: DataFrame, keys: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Distinct orders and customers, sale dates and sums per group, without copying rows for each distinct count.
+
+    An order has one customer, so rows are grouped per order, then per customer, then as a whole; each
+    step counts the groups of the one before it.
+    """
+    sale = [F.min("first_sale_date").alias("first_sale_date"), F.max("last_sale_date").alias("last_sale_date")]
+    more = [F.sum(name).alias(name) for name in sums]
+    date = F.col("order_purchase_timestamp")
+    rows = line_facts.withColumns({"first_sale_date": date, "last_sale_date": date, **sums})
+    per_order = rows.groupBy(*keys, "customer_id", "order_id").agg(*sale, *more)
+    per_customer = per_order.groupBy(*keys, "customer_id").agg(F.count("order_id").alias("number_of_orders"), *sale, *more)
+    return per_customer.groupBy(*keys).agg(
+        F.sum("number_of_orders").alias("number_of_orders"), F.count("customer_id").alias("number_of_customers"), *sale, *more
+    )
+
+
 def product_performance(line_facts: DataFrame, grain: str = "order_totals") -> DataFrame:
     """Orders, customers, sale dates and revenue per product.
 
@@ -225,22 +242,13 @@ def product_performance(line_facts: DataFrame, grain: str = "order_totals") -> D
     value of orders containing the product, not additive across products.
     """
     keys = ["product_id", "product_category_name_english"]
-    common = [
-        F.count_distinct("order_id").alias("number_of_orders"),
-        F.count_distinct("customer_id").alias("number_of_customers"),
-        F.min("order_purchase_timestamp").alias("first_sale_date"),
-        F.max("order_purchase_timestamp").alias("last_sale_date"),
-    ]
     if grain == "order_totals":
-        agg = line_facts.groupBy(*keys, "order_calculated_total", "order_paid_total").agg(*common)
+        agg = _orders_and_customers(line_facts, [*keys, "order_calculated_total", "order_paid_total"], {})
         expected = F.col("order_calculated_total")
         actual = F.col("order_paid_total")
     elif grain == "product":
-        agg = line_facts.groupBy(*keys).agg(
-            *common,
-            F.sum(cents("order_calculated_total")).alias("exp"),
-            F.sum(cents("order_paid_total")).alias("act"),
-        )
+        totals = {"exp": cents("order_calculated_total"), "act": cents("order_paid_total")}
+        agg = _orders_and_customers(line_facts, keys, totals)
         expected = to_money("exp")
         actual = to_money("act")
     else:

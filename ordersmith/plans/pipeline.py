@@ -94,7 +94,7 @@ def _write(
 PARALLEL_WRITES = 8
 
 
-def _write_all(specs: dict[str, tuple], root: str, progress: Progress) -> dict[str, DataFrame]:
+def write_all(specs: dict[str, tuple], root: str, progress: Progress = _noop) -> dict[str, DataFrame]:
     """Write several independent tables at once: name -> (df, zone, partition_by, cluster_by)."""
     with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(specs))) as pool:
         futures = {
@@ -121,7 +121,7 @@ def run_cleaning(
         "products": i.products,
         "sellers": i.sellers,
     }
-    return _write_all({name: (df, CLEAN, (), ()) for name, df in cleaned.items()}, out_root, progress)
+    return write_all({name: (df, CLEAN, (), ()) for name, df in cleaned.items()}, out_root, progress)
 
 
 def read_clean(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -149,6 +149,13 @@ def _append_once(rows: DataFrame, root: str, name: str, progress: Progress) -> N
     progress(ISSUES, name)
 
 
+def append_report(rows: DataFrame, root: str, name: str, run_ts: str) -> DataFrame:
+    """Append a run's report rows to their history table, unless it has them already, and return them read back."""
+    _append_once(rows, root, name, _noop)
+    history = read_table(rows.sparkSession, root, ISSUES, name, schema=rows.schema)
+    return history.where(F.col("job_run_timestamp") == reports.run_timestamp(run_ts)).select(*rows.columns)
+
+
 def business_stage(
     spark: SparkSession,
     root: str,
@@ -185,9 +192,9 @@ def business_stage(
         marts.line_item_facts(orders, customers, items, products, payments, as_of=as_of),
         CLEAN, ("year", "month"), ("order_id", "product_id"),
     )
-    written = _write_all(specs, root, progress)
+    written = write_all(specs, root, progress)
     facts, lines = written["order_facts_table"], written["order_line_item_facts_table"]
-    _write_all(
+    write_all(
         {
             "customer_summary_table": (
                 marts.customer_summary(facts, as_of=as_of), CLEAN, ("customer_state",), ("customer_id",)

@@ -26,42 +26,9 @@ ROW_ID = "__row_id"
 # ---------------------------------------------------------------- column profiles
 
 
-def _is_missing(field: T.StructField) -> F.Column:
-    c = F.col(field.name)
-    if isinstance(field.dataType, T.DoubleType):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
-
-
 def _value(field: T.StructField) -> F.Column:
     c = F.col(field.name)
-    return nan_to_null(c) if isinstance(field.dataType, T.DoubleType) else c
-
-
-def _profile_one(table: str, df: DataFrame, distinct) -> DataFrame:
-    """One aggregation pass over a table, then one row per column via inline()."""
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count_if(_is_missing(f)).alias(f"n{i}"))
-        aggs.append(distinct(_value(f)).alias(f"d{i}"))
-        empty = F.count_if(F.col(f.name) == "") if isinstance(f.dataType, T.StringType) else F.lit(0)
-        aggs.append(empty.cast("bigint").alias(f"e{i}"))
-    wide = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"n{i}").cast("bigint").alias("null_count"),
-                F.col(f"d{i}").cast("bigint").alias("distinct_count"),
-                F.col(f"e{i}").alias("empty_count"),
-            )
-            for i, f in enumerate(fields)
-        ]
-    )
-    return wide.select(
-        F.lit(table).alias("table_name"), F.col("__rows").alias("rows"), F.inline(entries)
-    ).select("table_name", "column_name", "rows", "null_count", "distinct_count", "empty_count")
+    return nan_to_null(c) + 0.0 if isinstance(field.dataType, T.DoubleType) else c  # -0.0 equals 0.0
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -72,9 +39,30 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
+def _for_every_column(raw: dict[str, DataFrame], profile: DataFrame) -> DataFrame:
+    """The profile with a row of zeros for each column of an empty table."""
+    spark = profile.sparkSession
+    columns = spark.createDataFrame(
+        [(t, f.name) for t, df in raw.items() for f in df.schema.fields], "table_name string, column_name string"
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in profile.columns if c not in columns.columns]
+    return columns.join(profile, columns.columns, "left").select(*columns.columns, *counts)
+
+
 def raw_column_profile(raw: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs (NaN counts as NULL), exact distinct values and empty strings per raw column."""
-    return _union(_profile_one(t, df, F.count_distinct) for t, df in raw.items())
+    """Rows, NULLs (NaN counts as NULL), exact distinct values and empty strings per raw column.
+
+    Each table is unpivoted to narrow (column, value) cells, which are counted per value before the
+    shuffle; the values of a column are then counted in turn. Whole rows are never copied.
+    """
+    values = _union(_as_cells(t, df) for t, df in raw.items()).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    profile = values.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.sum(F.when(F.col("value") == "", F.col("n"))).alias("empty_count"),
+    )
+    return _for_every_column(raw, profile)
 
 
 def _as_cells(table: str, df: DataFrame) -> DataFrame:
@@ -94,10 +82,6 @@ def approx_column_profile(raw: dict[str, DataFrame], rsd: float = 0.01) -> DataF
     the shuffle, however many rows it read. Columns of an empty table still
     get a row (with zeros) from the declared column list.
     """
-    spark = next(iter(raw.values())).sparkSession
-    columns = spark.createDataFrame(
-        [(t, f.name) for t, df in raw.items() for f in df.schema.fields], "table_name string, column_name string"
-    )
     profile = (
         _union(_as_cells(t, df) for t, df in raw.items())
         .groupBy("table_name", "column_name")
@@ -107,13 +91,7 @@ def approx_column_profile(raw: dict[str, DataFrame], rsd: float = 0.01) -> DataF
             F.approx_count_distinct("value", rsd).alias("approx_distinct"),
         )
     )
-    return columns.join(profile, ["table_name", "column_name"], "left").select(
-        "table_name",
-        "column_name",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
-        F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"),
-    )
+    return _for_every_column(raw, profile)
 
 
 # ---------------------------------------------------------------- vocabularies

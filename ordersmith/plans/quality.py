@@ -109,3 +109,20 @@ def items_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
 def non_positive_prices(raw_items: DataFrame) -> DataFrame:
     """Raw lines whose price is a number <= 0 (NULL and NaN are not listed)."""
     return raw_items.where(F.col("price") <= 0)
+
+
+# An order's milestones in the order in which they must happen.
+MILESTONES = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
+
+
+def impossible_timelines(orders: DataFrame) -> DataFrame:
+    """Orders with a milestone before one that must come first, neighbouring or not.
+
+    Each milestone is held against the latest of all earlier ones, in which NULLs are passed over, so
+    a delivery before the purchase is found even if nothing between them was recorded.
+    """
+    latest, wrong = F.col(MILESTONES[0]), F.lit(False)
+    for name in MILESTONES[1:]:
+        wrong = wrong | F.coalesce(F.col(name) < latest, F.lit(False))
+        latest = F.greatest(latest, name)
+    return orders.where(wrong)

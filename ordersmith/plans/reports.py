@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith import config
+from ordersmith.functions.money import cents
+from ordersmith.operators import differs, orphans
+from ordersmith.plans.marts import payment_status
 
 SUMMARY_COLUMNS = [
     "total_orders_processed",
@@ -104,3 +107,48 @@ def issues_log(summary: DataFrame) -> DataFrame:
         ]
     )
     return summary.select(F.inline(entries), "job_run_timestamp")
+
+
+def summary_in_one_pass(
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    products: DataFrame,
+    run_ts: str | None = config.DEFAULT_RUN_TS,
+) -> DataFrame:
+    """The quality summary straight from the clean tables, from one row per order id.
+
+    Lines and payments are summed per order and meet their order in full joins on the same
+    partitioning; every count but one is then a condition on that row. Only the lines of unknown
+    products need the lines once more, counted per product.
+    """
+    lines = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum(cents("total_price")).alias("due"))
+    paid = payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("payments"), F.sum(cents("payment_value")).alias("paid"))
+    named = orders.select("order_id", "customer_id", "order_status", F.lit(True).alias("known"))
+    per_customer = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("persons"))
+    rows = named.join(lines, "order_id", "full").join(paid, "order_id", "full").join(per_customer, "customer_id", "left")
+    known = F.col("known").isNotNull()
+    has_lines, has_payments = F.col("lines").isNotNull(), F.col("payments").isNotNull()
+    # Facts exist for known orders with lines, payments and a customer, once per row of that customer.
+    facts = F.when(known & has_lines & has_payments, F.col("persons"))
+    status = payment_status(F.col("due"), F.col("paid"))
+    counts = {
+        "total_orders_processed": F.count_if(known),
+        "total_order_items_processed": F.sum("lines"),
+        "total_payments_processed": F.sum("payments"),
+        "orphaned_orders_count": F.count_if(known & ~has_lines),
+        "orphaned_order_items_count": F.sum(F.when(~known, F.col("lines"))),
+        "orphaned_payments_count": F.sum(F.when(~known, F.col("payments"))),
+        "payment_mismatch_count": F.count_if(F.col("order_id").isNotNull() & differs(F.col("due"), F.col("paid"), config.PAYMENT_TOLERANCE)),
+        **{f"{s}_orders_count": F.sum(F.when(status == s, facts)) for s in ("unpaid", "overpaid", "underpaid")},
+        "delivered_but_unpaid_count": F.count_if((F.col("order_status") == config.DELIVERED_STATUS) & ~has_payments),
+        "cancelled_but_paid_count": F.count_if(F.col("order_status").isin(*config.CANCELLED_STATUSES) & has_payments),
+    }
+    per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    invalid = orphans(per_product, products, "product_id").select(F.sum("n")).scalar()
+    summed = rows.agg(*[c.alias(name) for name, c in counts.items()]).withColumn("invalid_product_references_count", invalid)
+    return summed.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in SUMMARY_COLUMNS],
+        run_timestamp(run_ts).alias("job_run_timestamp"),
+    )

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordersmith.schemas import RAW_SCHEMAS
+from ordersmith.sources.raw import CSV_READ_OPTIONS
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -70,8 +73,8 @@ def register_raw_tables(
 ) -> DataFrame:
     """Register each raw landing in the catalog with its stored (or inferred) schema.
 
-    Parquet keeps its schema in the files; CSV folders are sampled for types,
-    as a crawler would. Returns one row per column: table_name, column_name,
+    Parquet keeps its schema in the files. CSV landings of the raw tables have the declared schema and
+    are read as `read_raw` does; other CSV folders are sampled for types, as a crawler would. Returns one row per column: table_name, column_name,
     1-based position, Spark type name and nullability.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}`")
@@ -82,9 +85,11 @@ def register_raw_tables(
         if fmt == "parquet":
             spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
         else:
+            known = table in RAW_SCHEMAS
+            declared, inferred = (f"({_ddl(RAW_SCHEMAS[table])})", "") if known else ("", "inferSchema 'true', ")
+            options = ", ".join(f"{name} '{value}'" for name, value in CSV_READ_OPTIONS.items())
             spark.sql(
-                f"CREATE TABLE {full} USING csv "
-                f"OPTIONS (path '{path}', header 'true', inferSchema 'true')"
+                f"CREATE TABLE {full} {declared} USING csv OPTIONS (path '{path}', header 'true', {inferred}{options})"
             )
         for pos, field in enumerate(spark.table(f"{zone}.{table}").schema.fields, start=1):
             rows.append((table, field.name, pos, field.dataType.simpleString(), True))

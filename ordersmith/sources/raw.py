@@ -8,6 +8,15 @@ from ordersmith.schemas import RAW_SCHEMAS
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# How landed CSV files are read: quoted text may hold line breaks and quotes, and outer spaces are data.
+CSV_READ_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def raw_path(root: str, table: str, fmt: str = "parquet") -> str:
     """Location of a raw table under a landing root: `<root>/<table>.<fmt>`."""
@@ -38,11 +47,7 @@ def read_raw(
         return (
             spark.read.schema(schema)
             .option("header", header)
-            .option("mode", "PERMISSIVE")
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
+            .options(**CSV_READ_OPTIONS)
             .csv(path)
         )
     raise ValueError(f"unsupported raw format {fmt!r}")

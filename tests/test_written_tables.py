@@ -3,6 +3,8 @@
 All rows below are made up for the tests.
 """
 
+from inspect import unwrap
+
 from pyspark.sql import functions as F
 
 from ordersmith import jobs
@@ -47,5 +49,5 @@ def test_city_spellings_are_case_folded(spark):
 
 
 def test_line_facts_scan_lines_once(spark):
-    plan = jobs.line_item_facts(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    plan = unwrap(jobs.line_item_facts)(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert sum("FileScan" in line and "raw_order_items" in line for line in plan.splitlines()) == 1
