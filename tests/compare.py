@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -26,6 +27,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is date:  # DuckDB hands dates over as timestamps
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return _norm(v.item())
     try:
