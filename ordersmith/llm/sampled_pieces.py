@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from ordersmith.llm.words import mix, with_string
 
 SPACE = "▁"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 21
 LEADING_BITS = 18
 #: Words in a lattice are at most this long; a longer run without spaces is cut between characters.
 LONGEST_WORD = 64
@@ -110,18 +110,20 @@ class Lattice:
         self.starts = self.ends - lengths
         left = np.repeat(self.ends, lengths) - np.arange(len(data))  # bytes up to the word's end
         begins, spans, ids, weights = [], [], [], []
-        rolled = np.zeros(len(data), np.uint64)
+        place, rolled = np.arange(len(data)), np.zeros(len(data), np.uint64)
         for length in range(1, min(max(pieces.by_length), int(lengths.max())) + 1):
-            n = len(data) - length + 1
-            rolled = (rolled[:n] + data[length - 1 :]) * np.uint64(0xD6E8FEB86659FD93)
+            # Only places with so many bytes up to their word's end go on.
+            inside = np.flatnonzero(left >= length)
+            place, left, rolled = place[inside], left[inside], rolled[inside]
+            rolled = (rolled + data[place + (length - 1)]) * np.uint64(0xD6E8FEB86659FD93)
             rolled ^= rolled >> np.uint64(32)
             if length not in pieces.by_length:
                 continue
             known, codes, own, weight = pieces.by_length[length]
-            at = np.flatnonzero(known[rolled >> np.uint64(64 - LEADING_BITS)] & (left[:n] >= length))
+            at = np.flatnonzero(known[rolled >> np.uint64(64 - LEADING_BITS)])
             slot = np.minimum(np.searchsorted(codes, rolled[at]), len(codes) - 1)
             equal = codes[slot] == rolled[at]
-            at, slot = at[equal], slot[equal]
+            at, slot = place[at[equal]], slot[equal]
             begins.append(at)
             spans.append(np.full(len(at), length, np.int32))
             ids.append(own[slot])
