@@ -17,6 +17,7 @@ from ordersmith.session import checkpoint_root
 
 #: Rounds of the walks between two checkpoints.
 ROUNDS_AT_ONCE = 5
+DAMPING = 0.85
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -60,25 +61,15 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def host_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """(source, target) host pairs: links in the html, and each host with the domain above it, both ways."""
+    """(source, target) pairs of different hosts with a link between them in the html."""
     linked = pages.select(
         F.col("host").alias("source"),
         F.explode(F.regexp_extract_all(F.col(html_col), F.lit(LINK), F.lit(1))).alias("target"),
     ).withColumn("target", F.translate("target", _UPPER, _LOWER))
-    labels = F.split("host", r"\.")
-    above = (
-        pages.select("host")
-        .distinct()
-        .select(F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("host"))
-        .distinct()
-        .withColumn("upper", F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1))
-        .where("upper <> ''")
-    )
-    found = linked.union(above.select("host", "upper")).union(above.select("upper", "host"))
-    return found.where("source <> '' AND target <> '' AND source <> target").distinct()
+    return linked.where("source <> '' AND target <> '' AND source <> target").distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-5, damping: float = 0.85) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-5, damping: float = DAMPING) -> DataFrame:
     """(host, trust, distrust) of both walks, which restart at the seeds, once they have converged.
 
     `seeds` has the same columns, each summing to 1 or less. Each round adds what moves one link
@@ -119,12 +110,19 @@ def spread(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-5, damping:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5, url_col: str = "url", html_col: str = "html"
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    threshold: float = 0.5,
+    least: float = 0.1,
+    url_col: str = "url",
+    html_col: str = "html",
 ) -> DataFrame:
     """The rows without html, with host, path, `rule`, `distrust_share` and `verdict` behind them.
 
     A url that a rule fits gets the rule's verdict. Another is blocked if distrust makes up more than
-    `threshold` of what has reached its host; a host that nothing has reached is allowed. A null url,
+    `threshold` of what links have brought to its host, and is at least `least` times the share that each
+    host would have if all had the same. What the host's own urls are judged does not count, so without
+    links every such url is allowed. A null url,
     or one without `://`, has an empty host and path. Columns of these names are replaced.
     """
     new = ("host", "path", "rule", "distrust_share", "verdict")
@@ -136,13 +134,15 @@ def judge_urls(
     counts = named.groupBy("host").agg(
         F.count_if(F.col("rule").isin(verdicts["allow"])).alias("allowed"), F.count_if(F.col("rule").isin(verdicts["block"])).alias("blocked")
     )
-    total = counts.agg(F.sum("allowed").alias("all_allowed"), F.sum("blocked").alias("all_blocked"))
+    total = counts.agg(F.sum("allowed").alias("all_allowed"), F.sum("blocked").alias("all_blocked"), F.count(F.lit(1)).alias("hosts"))
     seeds = counts.where("host <> ''").join(F.broadcast(total)).selectExpr(
-        "host", "allowed / greatest(all_allowed, 1) AS trust", "blocked / greatest(all_blocked, 1) AS distrust"
+        "host", "allowed / greatest(all_allowed, 1) AS trust", "blocked / greatest(all_blocked, 1) AS distrust", "hosts"
     )
-    share = spread(host_links(named, html_col), seeds).selectExpr(
-        "host", "CASE WHEN trust + distrust > 0 THEN distrust / (trust + distrust) END AS distrust_share"
+    start = 1 - DAMPING
+    brought = spread(host_links(named, html_col), seeds.drop("hosts")).join(seeds.toDF("host", "own_trust", "own_distrust", "hosts"), "host").selectExpr(
+        "host", f"greatest(trust - {start} * own_trust, 0) AS trust", f"distrust - {start} * own_distrust AS distrust", "hosts"
     )
+    share = brought.selectExpr("host", f"CASE WHEN distrust >= {least} / hosts THEN distrust / (trust + distrust) ELSE 0 END AS distrust_share")
     by_rule = F.when(F.col("rule").isin(verdicts["allow"]), "allow").when(F.col("rule").isin(verdicts["block"]), "block")
     by_host = F.when(F.col("distrust_share") > threshold, "block").otherwise("allow")
     return named.drop(html_col).join(share, "host", "left").withColumn("verdict", F.coalesce(by_rule, by_host))

@@ -4,7 +4,7 @@ import random
 import re
 
 from ordersmith.llm.jobs import URL_RULES
-from ordersmith.llm.url_filter import judge_urls, spread
+from ordersmith.llm.url_filter import Rule, judge_urls, spread
 
 URLS = [
     None, "", "nothing", "http://A.Example.NET/en/x?q#f", "https://example.com/de/1", "https://sub.example.com/de", "x://org/fr/",
@@ -55,6 +55,14 @@ def test_trust_follows_links_and_distrust_goes_back(spark):
     }
 
 
+def test_without_links_only_rules_block(spark):
+    """Neither a common ending nor a blocked path of the same host says anything about a url."""
+    urls = ["http://spam.co.uk/1", "http://bbc.co.uk/1", "http://co.uk/", "http://a.com/bad/1", "http://a.com/good", "http://sub.a.com/"]
+    pages = spark.createDataFrame([(i, u, "<p>no links</p>") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = judge_urls(pages, [Rule("spam.co.uk/", "block"), Rule("a.com/bad/", "block")]).collect()
+    assert {r["url"] for r in found if r["verdict"] == "block"} == {urls[0], urls[3]}
+
+
 def test_distrust_reaches_hosts_many_links_away(spark):
     chain = [f"h{i}.com" for i in range(14)]
     rows = [(i, f"http://{host}/", link(to)) for i, (host, to) in enumerate(zip(chain, [*chain[1:], "bad.net"]))]
