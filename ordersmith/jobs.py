@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from ordersmith import config
 from ordersmith.inputs import Inputs
-from ordersmith.plans import analytics, buying, cleaning, marts, pipeline, profiling, quality, reports, star
+from ordersmith.plans import analytics, buying, cleaning, marts, pipeline, profiling, quality, ranking, reports, star
 from ordersmith.sources.catalog import evolve_and_append, register_raw_tables as register_raw, register_views
 from ordersmith.sources.csv_landing import write_csv_landing
 from ordersmith.sources.raw import raw_path, read_raw
 from ordersmith.schemas import RAW_SCHEMAS
-from ordersmith.session import fresh_folder
+from ordersmith.session import checkpoint_root, fresh_folder
 from ordersmith.sources.tables import read_table, write_table
 
 
@@ -394,6 +394,33 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return buying.cohort_retention(i.orders, i.customers_by_account)
 
 
+def customer_rfm_scores(spark: SparkSession, source_dir: str, as_of: str | None = config.DEFAULT_AS_OF) -> DataFrame:
+    """How recently, how often and for how much each person bought, scored from 1 to 5 against all buyers."""
+    checkpoint_root(spark)
+    i = Inputs(spark, source_dir)
+    return ranking.customer_rfm_scores(marts.order_facts(i.orders, i.customers_by_account, i.items, i.payments, as_of=as_of), as_of)
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which products bring the first 80 percent of goods value, which the next 15 and which the rest."""
+    return ranking.product_abc_classes(Inputs(spark, source_dir).items)
+
+
+def payment_mismatch_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which payment mismatches come from repeated lines or missing freight, and which orders were paid wrongly."""
+    i = Inputs(spark, source_dir)
+    return quality.payment_mismatch_causes(i.items, i.payments)
+
+
+def lines_lost_before_marts(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write every raw order line that misses the line facts with its reason; return lines and value per outcome."""
+    root = output_root or fresh_folder(spark, "lost-lines")
+    i = Inputs(spark, source_dir)
+    lost = quality.lost_lines(i.raw_order_items, i.orders, i.products, i.customers, i.payments)
+    tables = pipeline.write_all({"lost_order_lines": (lost, ISSUES, (), ())}, root)
+    return quality.line_outcomes(i.raw_order_items, tables["lost_order_lines"])
+
+
 # ---------------------------------------------------------------- profiling
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith import config
-from ordersmith.functions.money import to_money
-from ordersmith.operators import matching, orphans, reconcile, total_by
+from ordersmith.functions.money import cents, nan_to_null, to_money
+from ordersmith.operators import differs, matching, orphans, reconcile, total_by
 from ordersmith.schemas import ITEM_COLUMNS
 
 
@@ -126,3 +126,64 @@ def impossible_timelines(orders: DataFrame) -> DataFrame:
         wrong = wrong | F.coalesce(F.col(name) < latest, F.lit(False))
         latest = F.greatest(latest, name)
     return orders.where(wrong)
+
+
+def payment_mismatch_causes(items: DataFrame, payments: DataFrame, tolerance: float = config.PAYMENT_TOLERANCE) -> DataFrame:
+    """The payment mismatches, and whether repeated lines or missing freight explain them.
+
+    The amount due is counted in four ways at once, with lines that are equal in all columns grouped
+    first. The first way that fits the amount paid is the cause; without one, the order was really
+    paid wrongly.
+    """
+    lines = items.groupBy(*ITEM_COLUMNS).agg(F.count(F.lit(1)).alias("times"))
+    listed, at_least = cents("total_price"), cents(F.coalesce("total_price", "price"))
+    due = lines.groupBy("order_id").agg(
+        F.sum(listed * F.col("times")).alias("due"),
+        F.sum(listed).alias("repeated_lines"),
+        F.sum(at_least * F.col("times")).alias("missing_freight"),
+        F.sum(at_least).alias("both"),
+    )
+    found = reconcile(due, payment_totals_exact(payments), "order_id", "due", "paid", tolerance)
+    cause, corrected = F.when(F.col("paid") < F.col("due"), "underpaid").otherwise("overpaid"), F.lit(None)
+    for name in ("both", "missing_freight", "repeated_lines"):
+        fits = ~differs(F.col(name), F.col("paid"), tolerance)
+        cause, corrected = F.when(fits, name).otherwise(cause), F.when(fits, F.col(name)).otherwise(corrected)
+    return found.select(
+        "order_id",
+        to_money("due").alias("calculated_total_oi"),
+        to_money("paid").alias("calculated_total_payments"),
+        cause.alias("cause"),
+        to_money(corrected).alias("corrected_due"),
+    )
+
+
+# What can become of a raw order line before the line facts, in the order in which it is judged.
+LINE_OUTCOMES = ("bad_price", "unknown_order", "unknown_product", "unknown_customer", "no_payment", "kept")
+
+
+def lost_lines(raw_items: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every raw order line that does not reach the line facts, with the first reason as `outcome`.
+
+    Lines are joined with one row per order that already knows whether its customer and a payment
+    exist, so they are matched by order once.
+    """
+    known = lambda table, key, flag: table.select(key).distinct().withColumn(flag, F.lit(True))
+    order = orders.select("order_id", "customer_id", F.lit(True).alias("has_order"))
+    order = order.join(known(payments, "order_id", "has_payment"), "order_id", "left")
+    order = order.join(known(customers, "customer_id", "has_customer"), "customer_id", "left").drop("customer_id")
+    traced = raw_items.join(order, "order_id", "left").join(known(products, "product_id", "has_product"), "product_id", "left")
+    outcome = F.when(~F.coalesce(nan_to_null("price") >= 0, F.lit(False)), "bad_price")
+    for flag, reason in zip(("has_order", "has_product", "has_customer", "has_payment"), LINE_OUTCOMES[1:]):
+        outcome = outcome.when(F.col(flag).isNull(), reason)
+    return traced.select(*raw_items.columns, outcome.alias("outcome")).where("outcome IS NOT NULL")
+
+
+def line_outcomes(raw_items: DataFrame, lost: DataFrame) -> DataFrame:
+    """Lines and their value per outcome, each of `LINE_OUTCOMES` once; all that is not in `lost` was kept."""
+    n, value = F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(cents("price")), F.lit(0)).alias("value")
+    counted = lost.groupBy("outcome").agg(n, value)
+    gone = counted.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("gone"), F.coalesce(F.sum("value"), F.lit(0)).alias("gone_value"))
+    kept = raw_items.agg(n, value).join(gone).select(F.lit("kept").alias("outcome"), (F.col("lines") - F.col("gone")).alias("lines"), (F.col("value") - F.col("gone_value")).alias("value"))
+    names = lost.sparkSession.createDataFrame([(name,) for name in LINE_OUTCOMES], "outcome string")
+    each = names.join(counted.unionByName(kept), "outcome", "left")
+    return each.select("outcome", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), to_money(F.coalesce("value", F.lit(0))).alias("item_value"))
