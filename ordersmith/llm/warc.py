@@ -9,6 +9,7 @@ last one beyond the range's end.
 from __future__ import annotations
 
 import gzip
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -49,23 +50,43 @@ def record(page_id: int | None, url: str | None, payload: bytes | None, digest:
     return gzip.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by their names in lower case; a line that starts with a space continues the one before."""
+    lines = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\n")[1:]
+    return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
+
+
 def parse(data: bytes) -> dict:
-    """The row of `RECORD` that a decompressed record holds; a revisit has no payload of its own."""
+    """The row of `RECORD` that a decompressed record holds, whatever its type and whoever wrote it.
+
+    The payload is the block, without the HTTP header if the block is an HTTP message; a revisit has
+    none of its own. What a record does not state is null, but for the length of its payload.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
-    number = lambda name: int(fields[name]) if name in fields else None
+    fields = _fields(head)
+    length = _number(fields.get("content-length"))
+    payload = rest if length is None else rest[:length]
+    if fields.get("content-type", "").replace(" ", "").lower().startswith("application/http") or payload.startswith(b"HTTP/"):
+        payload = payload.partition(b"\r\n\r\n")[2]
+    revisit = fields.get("warc-type") == "revisit"
+    stated = _number(fields.get("x-payload-length"))
     return {
-        "page_id": number("X-Page-ID"),
-        "url": fields.get("WARC-Target-URI"),
-        "record_type": fields["WARC-Type"],
-        "refers_to": number("X-Refers-To-Page-ID"),
-        "payload": payload if fields["WARC-Type"] == "response" else None,
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-        "payload_bytes": number("X-Payload-Length"),
+        "page_id": _number(fields.get("x-page-id")),
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields.get("warc-type"),
+        "refers_to": _number(fields.get("x-refers-to-page-id")),
+        "payload": None if revisit else payload,
+        "payload_digest": fields["warc-payload-digest"].removeprefix("sha256:") if "warc-payload-digest" in fields else None,
+        "payload_bytes": stated if revisit or stated is not None else len(payload),
     }
 
 
+def _number(value: str | None) -> int | None:
+    """The number, or None if it is missing, no number, or too large for a long."""
+    number = int(value) if value and re.fullmatch(r"-?[0-9]{1,19}", value) else None
+    return number if number is not None and -(1 << 63) <= number < 1 << 63 else None
+
+
 def _member(file: pa.NativeFile, at: int) -> tuple[bytes, int] | None:
     """The WARC record compressed at this byte and the place behind it, or None if there is none."""
     unpack, out, place = zlib.decompressobj(31), [], at
@@ -154,8 +175,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return pages.mapInArrow(run, "path string, bytes long, records long").checkpoint()
 
 
-def read_archives(archives: DataFrame, folder: str, range_bytes: int = 32 << 20) -> DataFrame:
-    """All records (see `RECORD`) of the archives (path, bytes), read in ranges of `range_bytes`."""
+def read_archives(archives: DataFrame, folder: str, range_bytes: int = 32 << 20, most_tasks: int = 20_000) -> DataFrame:
+    """All records (see `RECORD`) of the archives (path, bytes), read in ranges of `range_bytes`.
+
+    The archives may come from elsewhere. Ranges are dealt out evenly to as many tasks as there are
+    ranges, but to no more than `most_tasks`.
+    """
     ranges = archives.select(
         "path", "bytes", F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes))).alias("begin")
     ).select("path", "begin", F.least("bytes", F.col("begin") + range_bytes).alias("end"))
@@ -179,4 +204,5 @@ def read_archives(archives: DataFrame, folder: str, range_bytes: int = 32 << 20)
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "begin").mapInArrow(run, RECORD)
+    tasks = max(1, min(ranges.count(), most_tasks))
+    return ranges.repartitionByRange(tasks, "path", "begin").mapInArrow(run, RECORD)

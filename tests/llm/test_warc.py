@@ -1,5 +1,6 @@
 """Archives written and read back whole, whatever the byte ranges."""
 
+import gzip
 import hashlib
 import random
 
@@ -50,3 +51,31 @@ def test_pages_without_ids_and_repeated_pages(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     assert jobs.warc_round_trip(spark, str(tmp_path)).count() == 0
+
+
+def test_archives_from_elsewhere(spark, tmp_path):
+    """The records are made up in the layout that crawlers write."""
+    info, body = b"software: crawler\r\n", b"<html>\r\n\r\nhi</html>"
+    blocks = [
+        ("WARC-Type: warcinfo\r\nContent-Type: application/warc-fields", info),
+        ("WARC-Type: request\r\nwarc-target-uri:http://a/\r\nContent-Type: application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        ("WARC-Type: response\r\nWARC-Target-URI: http://a/\r\nX-Note: folded\r\n  line\r\nWARC-Payload-Digest: sha1:AB", b"HTTP/1.1 200 OK\r\n\r\n" + body),
+        ("WARC-Type: revisit\r\nWARC-Target-URI: http://a/\r\nX-Page-ID: " + "9" * 30, b"HTTP/1.1 200 OK\r\n\r\n"),
+    ]
+    data = b"".join(gzip.compress(f"WARC/1.0\r\n{head}\r\nContent-Length: {len(b)}\r\n\r\n".encode() + b + b"\r\n\r\n") for head, b in blocks)
+    (tmp_path / "crawl.warc.gz").write_bytes(data)
+    archives = spark.createDataFrame([(f"{tmp_path}/crawl.warc.gz", len(data))], "path string, bytes long")
+    found = {r["record_type"]: r for r in warc.read_archives(archives, f"file://{tmp_path}", 50).collect()}
+    assert {k: r["payload"] for k, r in found.items()} == {"warcinfo": info, "request": b"", "response": body, "revisit": None}
+    assert found["response"]["payload_digest"] == "sha1:AB" and found["response"]["payload_bytes"] == len(body)
+    assert found["request"]["url"] == "http://a/" and found["revisit"]["page_id"] is None
+
+
+def test_each_range_has_its_own_task(spark, tmp_path):
+    pages = spark.range(200).selectExpr("id AS page_id", "'u' AS url", "repeat(cast(id AS string), 300) AS html").repartition(4)
+    archives = warc.write_archives(warc.with_revisits(pages), f"file://{tmp_path}/archives")
+    sizes = [r["bytes"] for r in archives.collect()]
+    read = warc.read_archives(archives, f"file://{tmp_path}/archives", 1000)
+    tasks = read.select(F.spark_partition_id().alias("task"), "page_id")
+    assert read.rdd.getNumPartitions() == sum(-(-size // 1000) for size in sizes)
+    assert tasks.count() == 200 and tasks.select("task").distinct().count() > 10
