@@ -21,6 +21,8 @@ from ordersmith.session import checkpoint_root
 
 FEATURES = 1 << 18
 TARGETS = ("good", "toxic")
+#: The corpus never weighs more than this many documents against a site's own.
+MOST_STRENGTH = 1e4
 _EDGES = np.array([0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 2.0, 3.0])
 
 
@@ -141,25 +143,41 @@ def _logit(chance: Column) -> Column:
     return F.log(bounded / (1 - bounded))
 
 
+def _strength(mean: float, noisy: float, texts: float, groups: float, squares: float) -> float:
+    """How many documents the prior of a level weighs, from how much its groups differ.
+
+    `noisy` sums n * (share - mean)^2 over the groups. Groups that are all alike still differ by the
+    chance of which documents they hold; only the spread beyond that counts (method of moments).
+    """
+    chance = mean * (1 - mean)
+    room = texts - squares / max(texts, 1.0)
+    spread = (noisy - max(groups - 1, 0) * chance) / room if room > 0 else 0.0
+    return min(max(chance / max(spread, 1e-9) - 1, 1.0), MOST_STRENGTH)
+
+
 def with_site_record(chances: DataFrame) -> DataFrame:
     """(id, site, section, good_score, toxic_score, kept): chances combined with the section's posterior.
 
-    How strongly sites are shrunk is estimated from how much they differ: if all are alike, the
-    corpus speaks for each. A document is kept if it is rather good than not and rather not toxic.
+    How strongly sites are shrunk is estimated from how much they differ beyond chance: if all are
+    alike, the corpus speaks for each. A document is no part of the record that it is judged by, so
+    the only one of a site keeps its own chance. It is kept if it is rather good than not and rather
+    not toxic.
     """
     sections = chances.groupBy("site", "section").agg(F.count("*").alias("n"), *[F.sum(t).alias(t) for t in TARGETS])
     sites = sections.groupBy("site").agg(F.sum("n").alias("n"), *[F.sum(t).alias(t) for t in TARGETS])
-    corpus = sites.agg(F.sum("n").alias("n"), *[F.sum(t).alias(t) for t in TARGETS], *[F.variance(F.col(t) / F.col("n")).alias(f"{t}_v") for t in TARGETS]).first()
-    posterior = sections.join(sites.withColumnsRenamed({"n": "site_n", **{t: f"site_{t}" for t in TARGETS}}), "site")
-    prior = {}
+    sums = [F.sum("n").alias("n"), F.count("*").alias("sites"), F.sum(F.col("n").cast("double") ** 2).alias("squares")]
+    sums += [F.sum(t).alias(t) for t in TARGETS] + [F.sum(F.col(t) ** 2 / F.col("n")).alias(f"{t}_2") for t in TARGETS]
+    corpus = sites.agg(*sums).first()
+    records = sections.join(sites.withColumnsRenamed({"n": "site_n", **{t: f"site_{t}" for t in TARGETS}}), "site")
+    records = records.withColumnsRenamed({t: f"section_{t}" for t in TARGETS})
+    texts, scores = float(corpus["n"] or 0), []
     for t in TARGETS:
-        mean = min(max((corpus[t] or 0.5) / max(corpus["n"] or 1, 1), 1e-6), 1 - 1e-6)
-        strength = min(max(mean * (1 - mean) / max(corpus[f"{t}_v"] or 0.0, 1e-9) - 1, 1.0), 1e4)
-        site = (F.col(f"site_{t}") + strength * mean) / (F.col("site_n") + strength)
-        posterior = posterior.withColumn(f"{t}_record", (F.col(t) + strength * site) / (F.col("n") + strength))
-        prior[t] = float(np.log(mean / (1 - mean)))
-    records = posterior.select("site", "section", *[f"{t}_record" for t in TARGETS])
-    scores = [(1 / (1 + F.exp(-(_logit(F.col(t)) + _logit(F.col(f"{t}_record")) - prior[t])))).alias(f"{t}_score") for t in TARGETS]
+        mean = min(max((corpus[t] or 0.0) / texts if texts else 0.5, 1e-6), 1 - 1e-6)
+        strength = _strength(mean, (corpus[f"{t}_2"] or 0.0) - texts * mean**2, texts, corpus["sites"], corpus["squares"] or 0.0)
+        site = (F.col(f"site_{t}") - F.col(t) + strength * mean) / (F.col("site_n") - 1 + strength)
+        record = (F.col(f"section_{t}") - F.col(t) + strength * site) / (F.col("n") - 1 + strength)
+        odds = _logit(F.col(t)) + _logit(record) - float(np.log(mean / (1 - mean)))
+        scores.append((1 / (1 + F.exp(-odds))).alias(f"{t}_score"))
     return chances.join(records, ["site", "section"]).select("id", "site", "section", *scores).withColumn(
         "kept", F.expr("good_score >= 0.5 AND toxic_score < 0.5")
     )

@@ -37,6 +37,34 @@ def test_record_of_a_site_moves_undecided_documents(spark):
     assert len(score) == len(rows)
 
 
+def test_lone_documents_keep_their_own_chance(spark):
+    """However many sites have a single document, their differences are chance and say nothing."""
+    rng = random.Random(3)
+    rows = [(i, "", f"site{i}", rng.choice([0.1, 0.6, 0.9]), 0.05) for i in range(400)]
+    chances = spark.createDataFrame(rows, "id long, section string, site string, good double, toxic double")
+    for row in with_site_record(chances).collect():
+        assert row["good_score"] == pytest.approx(rows[row["id"]][3], abs=1e-6)
+
+
+def test_records_equal_a_plain_computation(spark):
+    rng = random.Random(4)
+    rows = [(i, f"part{rng.randrange(3)}", f"site{i % 7}", rng.betavariate(1 + i % 7, 2), 0.05) for i in range(300)]
+    chances = spark.createDataFrame(rows, "id long, section string, site string, good double, toxic double")
+    good = np.array([r[3] for r in rows])
+    mean, by_site = good.mean(), {s: good[[r[2] == s for r in rows]] for s in {r[2] for r in rows}}
+    between = sum(len(g) * (g.mean() - mean) ** 2 for g in by_site.values()) - (len(by_site) - 1) * mean * (1 - mean)
+    spread = between / (len(rows) - sum(len(g) ** 2 for g in by_site.values()) / len(rows))
+    strength = min(max(mean * (1 - mean) / max(spread, 1e-9) - 1, 1), 1e4)
+    for row in with_site_record(chances).collect():
+        own = rows[row["id"]]
+        others = [r for r in rows if r[2] == own[2] and r[0] != own[0]]
+        section = [r[3] for r in others if r[1] == own[1]]
+        site = (sum(r[3] for r in others) + strength * mean) / (len(others) + strength)
+        record = (sum(section) + strength * site) / (len(section) + strength)
+        odds = own[3] / (1 - own[3]) * record / (1 - record) * (1 - mean) / mean
+        assert row["good_score"] == pytest.approx(odds / (1 + odds), abs=1e-6)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None), (1, "", "s", "en"), (None, "some words", "s", None)]])
 def test_odd_documents_without_labels(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
