@@ -1,8 +1,8 @@
 """Personal data replaced by made-up values of the same kind, with Spark expressions only.
 
 Detected are e-mail addresses, phone, card and IP numbers, hexadecimal secrets, and names behind
-a form of address. A surrogate depends on the entity and a secret key alone, so every mention of
-an entity gets the same one, in all documents. Numbers go through a keyed permutation of all
+a form of address, with later mentions of the full name in the same text. A surrogate depends on the entity and a secret key alone, so every mention of
+an entity gets the same one, in all documents and spellings. Numbers go through a keyed permutation of all
 numbers of their format, which can't map two to one. Letters are drawn from a keyed digest; that
 no two entities share a surrogate is checked over the corpus, and the key is varied until it holds.
 """
@@ -22,6 +22,8 @@ _NATIONAL_PHONE = (
     r"|0[1-9](?:\.\d\d){4}"
     r"|(?!\d\d[/-]\d\d[/-]\d{4})(?=\(?0(?:[ )/-]{0,2}\d){8,14}(?!\d))\(?0\d{1,5}(?:\)[ -]?|[ /-])\d{1,8}(?:[ -]\d{1,8}){0,5})"
 )
+#: A capitalised name, with parts joined by apostrophes or hyphens but without a possessive 's.
+_NAME_WORD = r"\p{Lu}(?:\p{L}|['-]\p{L}{2})\p{L}*+(?:['-]\p{L}{2,}+)*+"
 PATTERNS = {
     "email": rf"(?<![\p{{L}}\p{{N}}._%+-])[\p{{L}}\p{{N}}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?(?:\d[ .-](?=\d(?:[ .-]?\d){5}))?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
@@ -30,7 +32,7 @@ PATTERNS = {
     "card": rf"(?<!\d)(?:\d{{13,19}}|{_GROUPED_CARD})(?!\d)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "name": r"(?<!\p{L})(?:Mrs?|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|г-н|г-жа|господин|госпожа)\.? "
-    r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    rf"{_NAME_WORD}(?: {_NAME_WORD})?",
 }
 ANY = "|".join(PATTERNS.values())
 #: Every entity has a match of this much cheaper pattern, and few texts without one do.
@@ -45,7 +47,10 @@ GIVEN_NAMES = {
 }
 _HEX = "0123456789abcdef"
 _LATIN = "bdfgklmnprstaeio"
-_CYRILLIC = "бвгдзклмнпрстаео"
+#: Sixteen consonants, and four vowels as often as it takes, for names that can be read aloud.
+_SYLLABLES = {"latin": ("bdfgjklmnprstvwz", "aeio" * 4), "cyrillic": ("бвгджзклмнпрстфх", "аеио" * 4)}
+#: Country codes of phone numbers; no code begins with another one.
+_COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 
 
 def _digest(value: Column, key: str, purpose: str) -> Column:
@@ -113,11 +118,14 @@ def _card(entity: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The same country code, or first digit if there is none, and layout around other digits."""
-    code = F.regexp_extract(value, r"^(?:\+(?:\d{1,3}(?=\D))?|\(?\d)", 0)
-    layout = value.substr(F.length(code) + 1, F.length(value))
-    digits = _permute_digits(F.regexp_replace(layout, r"\D", ""), key, "phone")
-    return F.concat(code, _fill(layout, digits))
+    """The same country code, or first digit if there is none, and layout around other digits.
+
+    The new digits depend on the old ones alone, so all spellings of a number get the same ones.
+    """
+    digits = F.regexp_replace(value, r"\D", "")
+    code = F.when(value.startswith("+"), F.regexp_extract(digits, f"^(?:{_COUNTRY})", 0)).otherwise(F.left(digits, F.lit(1)))
+    rest = digits.substr(F.length(code) + 1, F.length(digits))
+    return _fill(value, F.concat(code, _permute_digits(rest, key, "phone")))
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -129,8 +137,9 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _email(value: Column, key: str) -> Column:
-    drawn = _digest(value, key, "email")
-    return F.concat(F.translate(F.left(drawn, F.lit(14)), _HEX, _LATIN), F.lit("@example.org"))
+    """An address of 80 drawn bits, the same for upper and lower case."""
+    drawn = _digest(F.lower(value), key, "email")
+    return F.concat(F.translate(F.left(drawn, F.lit(20)), _HEX, _LATIN), F.lit("@example.org"))
 
 
 def _secret(value: Column, key: str) -> Column:
@@ -145,28 +154,36 @@ def _secret(value: Column, key: str) -> Column:
     return F.when(value == own, new).otherwise(F.upper(new))
 
 
+def _read_aloud(name: Column, key: str, purpose: str, cyrillic: Column) -> Column:
+    """Two joined names of four syllables each, such as Kalomita-Renisopa: 48 drawn bits."""
+    drawn = _digest(name, key, purpose)
+
+    def syllables(script: str) -> Column:
+        consonants, vowels = _SYLLABLES[script]
+        first, second = F.translate(F.left(drawn, F.lit(8)), _HEX, consonants), F.translate(F.right(drawn, F.lit(8)), _HEX, vowels)
+        return F.array_join(F.zip_with(F.split(first, ""), F.split(second, ""), lambda a, b: F.concat(a, b)), "")
+
+    letters = F.when(cyrillic, syllables("cyrillic")).otherwise(syllables("latin"))
+    return F.translate(F.initcap(F.regexp_replace(letters, "^(.{8})", "$1 ")), " ", "-")
+
+
 def _name(value: Column, key: str) -> Column:
     """The same form of address before another name of its gender and script.
 
     Given and family names are replaced apart, so that a person called by the family name alone
-    keeps the one from the full name. The listed given names are few, so letters of its own follow
+    keeps the one from the full name. The listed given names are few, so a drawn one is joined to
     each: people of one family name stay apart.
     """
     words = F.split(value, " ")
     family = F.element_at(words, -1)
     cyrillic, female = family.rlike(r"\p{IsCyrillic}"), value.rlike(_FEMALE)
-
-    def letters(name: Column, purpose: str) -> Column:
-        drawn = F.left(_digest(name, key, purpose), F.lit(14))
-        return F.when(cyrillic, F.translate(drawn, _HEX, _CYRILLIC)).otherwise(F.translate(drawn, _HEX, _LATIN))
-
     listed = {k: F.array(*map(F.lit, names)) for k, names in GIVEN_NAMES.items()}
     names = F.when(cyrillic & female, listed["cyrillic", "female"]).when(cyrillic, listed["cyrillic", "male"])
     names = names.when(female, listed["latin", "female"]).otherwise(listed["latin", "male"])
     own = F.get(words, F.lit(1))
     listed_name = F.get(names, F.pmod(_draw(own, key, "given"), F.lit(8)).cast("int"))
-    given = F.concat(listed_name, letters(own, "second"))
-    return F.concat_ws(" ", F.get(words, F.lit(0)), F.when(F.size(words) > 2, given), F.initcap(letters(family, "family")))
+    given = F.concat_ws("-", listed_name, _read_aloud(own, key, "second", cyrillic))
+    return F.concat_ws(" ", F.get(words, F.lit(0)), F.when(F.size(words) > 2, given), _read_aloud(family, key, "family", cyrillic))
 
 
 def kind_of(entity: Column) -> Column:
@@ -207,7 +224,9 @@ def entities(text: Column) -> Column:
 
 def distinct_key(docs: DataFrame, key: str, text_col: str = "text", attempts: int = 8) -> str:
     """The key, or the first variation of it, under which no two entities of the corpus share a surrogate."""
-    found = docs.select(F.explode(entities(F.col(text_col).cast("string"))).alias("entity")).distinct()
+    found = docs.select(F.explode(entities(F.col(text_col).cast("string"))).alias("entity"))
+    # Spellings in upper and lower case are one address and share a surrogate.
+    found = found.select(F.when(F.col("entity").contains("@"), F.lower("entity")).otherwise(F.col("entity")).alias("entity")).distinct()
     # Few bytes but much work: a fixed number of partitions keeps Spark from merging them into one task.
     found = found.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "entity").checkpoint()
     for attempt in range(attempts):
@@ -221,15 +240,30 @@ def distinct_key(docs: DataFrame, key: str, text_col: str = "text", attempts: in
 def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """The rows with entities replaced in the text, and `n_entities`, how many were, behind them.
 
-    A null text stays null and has 0 entities; an existing column `n_entities` is replaced.
+    Where a text has "Mrs Jane Miller", "Jane Miller" is replaced as well, by the same new name. A
+    null text stays null and has 0 entities; an existing column `n_entities` is replaced.
     """
     text = F.col(text_col).cast("string")
-    between = F.split(text, ANY, -1)
-    new = F.concat(F.transform("__found", lambda e: surrogate(e, key)), F.array(F.lit("")))
-    joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, b)), "")
+    titled = F.array_distinct(F.filter("__found", lambda e: e.rlike(r"^\p{L}\S* \S+ \S+$")))
+    persons = F.transform("__titled", lambda e: F.regexp_replace(e, r"^\S+ ", ""))
+    # Names hold letters, apostrophes and hyphens only, so they can stand in a pattern as they are.
+    mentions = F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), F.array_join("__persons", "|"), F.lit(r")(?!-?\p{L})"))
+    pattern = F.coalesce("__pattern", F.lit(ANY))
+
+    def addressed(entity: Column) -> Column:
+        place = F.array_position("__persons", entity)
+        return F.when(place > 0, F.get("__titled", (place - 1).cast("int"))).otherwise(entity)
+
+    new = F.transform(F.transform("__found", addressed), lambda e: surrogate(e, key))
+    new = F.zip_with("__found", new, lambda e, n: F.when(F.array_contains("__persons", e), F.regexp_replace(n, r"^\S+ ", "")).otherwise(n))
+    pieces = F.zip_with(F.split(text, pattern, -1), F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b))
     return (
         docs.withColumn("__found", entities(text))
+        .withColumn("__titled", titled)
+        .withColumn("__persons", persons)
+        .withColumn("__pattern", F.when(F.size("__persons") > 0, mentions))
+        .withColumn("__found", F.when(F.col("__pattern").isNull(), F.col("__found")).otherwise(F.regexp_extract_all(text, "__pattern", F.lit(0))))
         .withColumn("n_entities", F.coalesce(F.size(F.filter("__found", _is_private)), F.lit(0)))
-        .withColumn(text_col, F.when(F.col("__found").isNull(), text).otherwise(joined))
-        .drop("__found")
+        .withColumn(text_col, F.when(F.col("__found").isNull(), text).otherwise(F.array_join(pieces, "")))
+        .drop("__found", "__titled", "__persons", "__pattern")
     )

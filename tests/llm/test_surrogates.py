@@ -37,7 +37,7 @@ def test_values_keep_their_kind(documents):
     assert re.sub(r"\d", "9", new["phone"]) == "+9 (999) 999-9999" and new["phone"].startswith("+1 ")
     assert len(new["card"]) == 16 and luhn(new["card"]) == luhn(MADE_UP["card"])
     assert new["upper secret"] == new["secret"].upper()
-    assert new["name"].startswith("Mrs ") and re.fullmatch(r"г-н [А-Яа-я]+ [А-Яа-я]+", new["russian"])
+    assert new["name"].startswith("Mrs ") and re.fullmatch(r"г-н [А-Я][а-я]+(-[А-Я][а-я]+)* [А-Я][а-я]+(-[А-Я][а-я]+)*", new["russian"])
 
 
 def test_same_entity_same_surrogate_and_no_two_share_one(documents):
@@ -71,6 +71,27 @@ def test_people_of_one_family_name_stay_apart(documents):
     assert {n.split()[-1] for n in new if n.startswith("Mrs")} == {got[len(people)][0].split()[-1]}
 
 
+def test_later_mentions_of_a_name(documents):
+    # The people are made up for the test.
+    texts = ["Mrs Jane Miller came. Jane Miller left, and Jane Miller's dog too.", "Jane Miller", "Mr Tom O'Hara met Jane Miller-Smith and Tom O'Hara.", "Mrs Jane Miller's"]
+    got = replaced(documents(texts))
+    name = re.fullmatch(r"Mrs (\S+ \S+) came\. (\S+ \S+) left, and (\S+ \S+)'s dog too\.", got[0][0]).groups()
+    assert got[0][1] == 3 and len(set(name)) == 1 and name[0] != "Jane Miller"
+    assert re.fullmatch(r"[A-Z][a-z]+(-([a-z]{2}){4}){2} ([a-z]{2}){4}-([a-z]{2}){4}", name[0], re.I)
+    assert got[1] == (texts[1], 0) and got[3][0] == f"Mrs {name[0]}'s"
+    other = re.fullmatch(r"Mr (\S+ \S+) met Jane Miller-Smith and (\S+ \S+)\.", got[2][0]).groups()
+    assert other[0] == other[1] != "Tom O'Hara"
+
+
+def test_spellings_of_one_value(documents):
+    # The addresses and numbers are made up for the test.
+    texts = ["Jo.Doe@mail.com", "jo.doe@mail.com", "+1 743 555 3824", "+17435553824", "+353 1 234 5678", "+35312345678"]
+    got = replaced(documents(texts))
+    new = [got[i][0] for i in range(len(texts))]
+    assert new[0] == new[1] and new[2].startswith("+1 ") and new[4].startswith("+353 ")
+    assert new[2].replace(" ", "") == new[3] != texts[3] and new[4].replace(" ", "") == new[5] != texts[5]
+
+
 def test_clean_and_odd_texts_stay(documents):
     texts = [None, "", "plain words", "version 2.0.1 of 1999", "a@b", "1.2.3.4.5", "long text " * 30_000]
     docs = documents(texts).selectExpr("*", "'clash' AS n_entities")
