@@ -1,10 +1,9 @@
 """License notices in documents: fixed phrases, and a set-similarity join with notice templates.
 
 Both work on the words of a text in lower case; a word is a run of ASCII letters, ASCII digits and
-characters beyond ASCII. The join takes every line of a document as a text block, and the words around
-every line break, since notices are often wrapped. It finds the blocks that contain enough of a
-template's distinct words. Words are put in one global order, the rarest
-of the corpus first. A block can only reach the threshold if it has one of the first few words of
+characters beyond ASCII. The join takes every run of consecutive words half as long again as a template
+as a text block, whatever the line breaks, and finds the blocks that contain enough of the template's
+distinct words. Words are put in one global order, the rarest of the corpus first. A block can only reach the threshold if it has one of the first few words of
 a template (prefix filter), enough words (length filter), and enough of them from the first shared
 word on (positional filter); the overlap is counted for the blocks that pass. The templates are a
 short list and part of the plan, so documents are neither shuffled nor copied.
@@ -84,24 +83,25 @@ def _overlap(block: Column, own: list[str], needed: int) -> Column:
     return F.when((F.size(block) >= needed) & F.arrays_overlap(prefix, block), F.when((rest >= needed) & (shared >= needed), shared)).otherwise(0)
 
 
-def _around_breaks(text: Column, reach: int) -> Column:
-    """For each line break between words, the `reach` words before it and as many behind it."""
-    spaced = F.regexp_replace(F.lower(text), r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+", " ")
-    lines = F.regexp_replace(F.trim(spaced), r" *\n[ \n]*", " \n ")
+def _best_run(parts: Column, everything: Column, own: list[str], needed: int, size: int) -> Column:
+    """Most words that a run of `size` consecutive parts shares with a template, 0 below `needed`.
 
-    def cut(parts: Column) -> Column:
-        # Of the breaks before a place, each takes up one place itself.
-        breaks = F.array_compact(F.transform(parts, lambda part, i: F.when(part == "\n", i)))
-        before = F.transform(breaks, lambda place, i: place - i)
-        words = F.array(F.filter(parts, lambda part: (part != "\n") & (part != "")))
+    Only runs with one of the template's first words can reach `needed`. The words around each such
+    place are tested together before the runs that hold it are.
+    """
+    prefix = F.array(*map(F.lit, own[: len(own) - needed + 1]))
 
-        def around(own: Column, n: Column) -> Column:
-            return F.slice(own, F.greatest(n - reach, F.lit(0)) + 1, F.least(n, F.lit(reach)) + reach)
+    def shared(begin: Column, length: Column | int) -> Column:
+        block = F.array(F.array_intersect(everything, F.slice(parts, begin, length)))
+        return F.get(F.transform(block, lambda b: _overlap(b, own, needed)), F.lit(0))
 
-        return F.flatten(F.transform(words, lambda own: F.transform(before, lambda n: around(own, n))))
+    def around(place: Column) -> Column:
+        begin = F.greatest(place - size + 1, F.lit(1))
+        runs = F.transform(F.sequence(begin, place), lambda start: shared(start, size))
+        return F.when(shared(begin, place + size - begin) > 0, F.array_max(runs)).otherwise(0)
 
-    # As a variable of the outer function, the text is split once and not for each break.
-    return F.flatten(F.transform(F.array(F.split(F.trim(lines), " ")), cut))
+    places = F.array_compact(F.transform(parts, lambda word, i: F.when(F.array_contains(prefix, word), i + 1)))
+    return F.coalesce(F.array_max(F.transform(places, around)), F.lit(0))
 
 
 def scan(
@@ -114,9 +114,9 @@ def scan(
     """One row per document: id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
     `n_base` counts all places of `PHRASES`; `first_word` and `last_word` are the smallest and
-    largest start of one. `labels` adds those of the templates of which some line, or the
-    text around some line break, has at least the share `containment` of the distinct words; `score` is the highest such share, 1 for a phrase, or
-    0. Labels are distinct, sorted and joined by commas. A null text counts as empty.
+    largest start of one. `labels` adds those of the templates of which some run of words, half as long
+    again as the template, has at least the share `containment` of the distinct words; `score` is the
+    highest such share, 1 for a phrase, or 0. Labels are distinct, sorted and joined by commas. A null text counts as empty.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("words", plain_words(F.col("text")))
@@ -125,21 +125,18 @@ def scan(
     notices = []
     for label, notice in templates:
         own = sorted(set(notice.split()), key=order.index)
-        notices.append((label, own, math.ceil(containment * len(own) - 1e-9)))
-    # A notice may hold as many other words as the longest template has.
-    reach = 2 * max((len(notice.split()) for _, notice in templates), default=0)
-    # A document all of whose lines together miss a template need not be cut into lines.
+        notices.append((label, own, math.ceil(containment * len(own) - 1e-9), math.ceil(1.5 * len(notice.split()))))
+    # A document that misses a template as a whole need not be searched for it.
     together = F.array_intersect(everything, F.split("words", " "))
-    may_match = F.exists(F.array(together), lambda b: reduce(Column.__or__, [_overlap(b, own, n) > 0 for _, own, n in notices]))
-    blocks = F.transform(F.split("text", "\n"), lambda line: F.array_intersect(everything, F.split(F.trim(plain_words(line)), " +")))
-    wrapped = F.transform(_around_breaks(F.col("text"), reach), lambda words: F.array_intersect(everything, words))
+    may_match = F.transform(F.array(together), lambda b: F.array(*[_overlap(b, own, n) > 0 for _, own, n, _ in notices]))
     shares = [
-        F.coalesce(F.array_max(F.transform("blocks", lambda b: _overlap(b, own, needed))), F.lit(0)) / len(own)
-        for _, own, needed in notices
+        F.when(F.get("may_match", F.lit(i)), _best_run(F.col("parts"), everything, own, needed, size)).otherwise(0) / len(own)
+        for i, (_, own, needed, size) in enumerate(notices)
     ]
     places = [_phrase_places(F.col("words"), p).alias(f"p{i}") for i, p in enumerate(PHRASES)]
-    found = rows.select("id", _count(F.col("words")).cast("long").alias("n_words"), *places, F.when(may_match, F.concat(blocks, wrapped)).alias("blocks"))
-    found = found.withColumn("shares", F.array(*shares)).drop("blocks")
+    found = rows.select("id", _count(F.col("words")).cast("long").alias("n_words"), *places, "words", F.get(may_match, F.lit(0)).alias("may_match"))
+    found = found.withColumn("parts", F.when(F.array_contains("may_match", True), F.split(F.trim("words"), " +")))
+    found = found.withColumn("shares", F.array(*shares)).drop("words", "parts", "may_match")
     each = [F.col(f"p{i}") for i in range(len(PHRASES))]
     base = [F.when(p.isNotNull(), F.lit(label)) for p, label in zip(each, PHRASES.values())]
     similar = [F.when(F.get("shares", F.lit(i)) > 0, F.lit(label)) for i, (label, *_) in enumerate(notices)]

@@ -1,4 +1,4 @@
-"""Phrases against a plain scan, and templates against set containment by lines and around line breaks."""
+"""Phrases against a plain scan, and templates against set containment in every run of words."""
 
 import re
 
@@ -20,6 +20,9 @@ TEXTS = [
     "permission granted free of charge",
     "redistribution and use\nin source and binary forms\nwith or without modification are permitted",
     "word " * 30_000 + "cc by nc",
+    "The label released the record under an exclusive license; it was recorded mit Freunden in Berlin.",
+    "license mit the under released",
+    "the mit license\n" * 3_000 + "released",
 ]
 
 
@@ -35,14 +38,10 @@ def plain(text):
     starts = [i for i, _ in places]
     base = {label for _, label in places}
     similar = set()
-    lines = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line) for line in lower.split("\n")]
-    reach = 2 * max(len(notice.split()) for _, notice in TEMPLATES)
-    ends = [sum(map(len, lines[:i])) for i in range(1, len(lines))]
-    for own in map(set, lines + [words[max(0, n - reach) : n + reach] for n in ends]):
-        for label, notice in TEMPLATES:
-            tokens = set(notice.split())
-            if len(tokens & own) >= 0.9 * len(tokens) - 1e-9:
-                similar.add(label)
+    for label, notice in TEMPLATES:
+        tokens, size = set(notice.split()), -(-3 * len(notice.split()) // 2)
+        if any(len(tokens & set(words[i : i + size])) >= 0.9 * len(tokens) - 1e-9 for i in range(len(words))):
+            similar.add(label)
     return (
         len(words), len(places), min(starts, default=None), max(starts, default=None),
         ",".join(sorted(base)), ",".join(sorted(base | similar)),
