@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordersmith import config, jobs
 from ordersmith.plans import quality, ranking
+from ordersmith.schemas import RAW_SCHEMAS
 from ordersmith.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -70,3 +71,12 @@ def test_lost_lines_are_written(spark, tmp_path):
     assert set(counted) == set(quality.LINE_OUTCOMES)
     assert lost.count() == sum(n for outcome, n in counted.items() if outcome != "kept")
     assert sum(counted.values()) == jobs.Inputs(spark, source).raw_order_items.count()
+
+
+def test_empty_landings(spark, tmp_path):
+    for table, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (jobs.customer_rfm_scores, jobs.product_abc_classes, jobs.payment_mismatch_causes):
+        assert job(spark, str(tmp_path)).count() == 0
+    lost = jobs.lines_lost_before_marts(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in lost} == {(outcome, 0, 0.0) for outcome in quality.LINE_OUTCOMES}
