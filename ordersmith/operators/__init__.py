@@ -9,7 +9,7 @@ from ordersmith.operators.basic import (
     require,
 )
 from ordersmith.operators.dedupe import drop_exact_duplicates, keep_first
-from ordersmith.operators.joins import checked_broadcast, enrich, matching, orphans
+from ordersmith.operators.joins import checked_broadcast, enrich, likely_matching, matching, orphans
 
 __all__ = [
     "cap",
@@ -22,6 +22,7 @@ __all__ = [
     "keep_above",
     "keep_allowed",
     "keep_first",
+    "likely_matching",
     "matching",
     "orphans",
     "reconcile",
