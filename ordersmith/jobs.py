@@ -353,7 +353,7 @@ def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def approx_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct customers and persons reached by each product."""
+    """Distinct customers and persons reached by each product."""
     return analytics.approx_product_reach(_line_facts(Inputs(spark, source_dir)))
 
 
