@@ -1,5 +1,7 @@
 """What a merge shuffles and writes depends on its batch, not on the table. All rows are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from ordersmith.operators import likely_matching
 from ordersmith.plans import incremental
 from ordersmith.schemas import CLEAN_CUSTOMERS, RAW_ORDER_ITEMS, RAW_ORDER_PAYMENTS, RAW_ORDERS
@@ -36,3 +38,14 @@ def test_facts_of_untouched_batches_stay_as_written(spark, tmp_path):
     assert {p for p in again if again[p] != third[p]} == {"day_2"}
     facts = {r["order_id"]: r["order_paid_total"] for r in incremental.read_order_facts(spark, root).collect()}
     assert facts == {i: 8.0 if i == "1-7" else 6.0 for day in days for i, _ in day}
+
+
+def test_known_orders_are_found_without_collecting_keys(spark, tmp_path, monkeypatch):
+    raw = lambda ids, day: spark.createDataFrame([(str(i), "c", "created", day, None, None, None, None) for i in ids], RAW_ORDERS)
+    incremental.merge_raw_orders(spark, f"{tmp_path}/t", raw(range(50), "2023-01-05 10:00:00"))
+    sent = []
+    broadcast = F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: sent.append(df.columns) or broadcast(df))
+    incremental.merge_raw_orders(spark, f"{tmp_path}/t", raw(range(40, 60), "2023-02-05 10:00:00"))
+    assert sent == [["__bucket", "__bits"]]
+    assert incremental.read_clean_orders(spark, f"{tmp_path}/t").count() == 60
