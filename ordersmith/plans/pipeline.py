@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 
 from ordersmith import config
 from ordersmith.inputs import Inputs
-from ordersmith.plans import marts, quality, reports
+from ordersmith.plans import cleaning, marts, quality, reports
 from ordersmith.schemas import (
     CLEAN_CUSTOMERS,
     CLEAN_ORDER_ITEMS,
@@ -44,6 +44,9 @@ CLEAN_SCHEMAS = {
     "sellers": CLEAN_SELLERS,
 }
 
+# Clean tables that are stored by order_id.
+BY_ORDER = ("orders", "order_items", "payments")
+
 EXCEPTION_TABLES = (
     "orphaned_orders_oi",
     "orphaned_oi_orders",
@@ -80,12 +83,12 @@ def _noop(zone: str, table: str) -> None:
 
 
 def _write(
-    df: DataFrame, root: str, zone: str, name: str, progress: Progress, partition_by=(), cluster_by=()
+    df: DataFrame, root: str, zone: str, name: str, progress: Progress, partition_by=(), cluster_by=(), bucket_by=None
 ) -> DataFrame:
     """Overwrite a table, report it, and return it read back from storage (lineage cut)."""
-    write_table(df, root, zone, name, partition_by=partition_by, cluster_by=cluster_by)
+    write_table(df, root, zone, name, partition_by=partition_by, cluster_by=cluster_by, bucket_by=bucket_by)
+    back = df.sparkSession.table(f"{zone}.{name}") if bucket_by else read_table(df.sparkSession, root, zone, name, schema=df.schema)
     progress(zone, name)
-    back = read_table(df.sparkSession, root, zone, name, schema=df.schema)
     return back.select(*df.columns)
 
 
@@ -95,11 +98,11 @@ PARALLEL_WRITES = 8
 
 
 def write_all(specs: dict[str, tuple], root: str, progress: Progress = _noop) -> dict[str, DataFrame]:
-    """Write several independent tables at once: name -> (df, zone, partition_by, cluster_by)."""
+    """Write several independent tables at once: name -> (df, zone, partition_by, cluster_by[, bucket_by])."""
     with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(specs))) as pool:
         futures = {
-            name: pool.submit(_write, df, root, zone, name, progress, part, cluster)
-            for name, (df, zone, part, cluster) in specs.items()
+            name: pool.submit(_write, df, root, zone, name, progress, *layout)
+            for name, (df, zone, *layout) in specs.items()
         }
         return {name: f.result() for name, f in futures.items()}
 
@@ -111,17 +114,21 @@ def run_cleaning(
     raw_format: str = "parquet",
     progress: Progress = _noop,
 ) -> dict[str, DataFrame]:
-    """Run the six cleaners and write their tables to the clean zone; returns them read back."""
+    """Run the six cleaners and write their tables to the clean zone; returns them read back.
+
+    Orders, lines and payments are stored by order_id: whatever joins or groups them by order needs no shuffle.
+    """
     i = Inputs(spark, raw_root, raw_format)
     cleaned = {
         "orders": i.orders,
         "customers": i.customers,
         "order_items": i.items,
-        "payments": i.payments,
+        "payments": cleaning.clean_payments(i.raw_order_payments.repartition("order_id")),
         "products": i.products,
         "sellers": i.sellers,
     }
-    return write_all({name: (df, CLEAN, (), ()) for name, df in cleaned.items()}, out_root, progress)
+    specs = {name: (df, CLEAN, (), (), "order_id" if name in BY_ORDER else None) for name, df in cleaned.items()}
+    return write_all(specs, out_root, progress)
 
 
 def read_clean(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -184,26 +191,21 @@ def business_stage(
         "delivered_no_payments": quality.delivered_unpaid(orders, payments),
         "cancelled_with_payments": quality.cancelled_paid(orders, payments),
     }
-    specs = {name: (df, ISSUES, (), ()) for name, df in checks.items()}
-    specs["order_facts_table"] = (
-        marts.order_facts(orders, customers, items, payments, as_of=as_of), CLEAN, ("year", "month"), ("order_id",)
-    )
-    specs["order_line_item_facts_table"] = (
-        marts.line_item_facts(orders, customers, items, products, payments, as_of=as_of),
-        CLEAN, ("year", "month"), ("order_id", "product_id"),
-    )
-    written = write_all(specs, root, progress)
-    facts, lines = written["order_facts_table"], written["order_line_item_facts_table"]
-    write_all(
+    written = write_all({name: (df, ISSUES, (), ()) for name, df in checks.items()}, root, progress)
+    # Each table is stored by the key that the next one needs, so none is shuffled again just to be written or read.
+    period = ("year", "month")
+    order_facts = marts.order_facts(orders, customers, items, payments, as_of=as_of, by_order=True)
+    facts = _write(order_facts, root, CLEAN, "order_facts_table", progress, period, (), "order_id")
+    by_customer = facts.repartitionByRange("customer_state", "customer_id")
+    lines = write_all(
         {
-            "customer_summary_table": (
-                marts.customer_summary(facts, as_of=as_of), CLEAN, ("customer_state",), ("customer_id",)
-            ),
-            "product_performance_table": (marts.product_performance(lines), CLEAN, (), ()),
+            "order_line_item_facts_table": (marts.line_facts_of_orders(facts, items, products), CLEAN, period, (), "product_id"),
+            "customer_summary_table": (marts.customer_summary(by_customer, as_of=as_of), CLEAN, ("customer_state",), ()),
         },
         root,
         progress,
-    )
+    )["order_line_item_facts_table"]
+    _write(marts.product_performance(lines), root, CLEAN, "product_performance_table", progress)
 
     counted = {
         "total_orders_processed": orders,

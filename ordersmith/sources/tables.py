@@ -23,6 +23,7 @@ def write_table(
     mode: str = "overwrite",
     register: bool = True,
     cluster_by: Sequence[str] = (),
+    bucket_by: str | None = None,
 ) -> str:
     """Write a table as Snappy Parquet and (optionally) register it in the catalog.
 
@@ -32,14 +33,26 @@ def write_table(
     first: tasks get balanced slices from sampled bounds, a partition value
     holding a large share of the rows (or the only value) is split across
     many tasks, and each task writes into one or two partition folders.
+
+    With `bucket_by`, rows of equal keys are stored side by side, in as many buckets as the session has
+    shuffle partitions. Read by its catalog entry, which such a table always gets, it joins and groups
+    by that key without a shuffle.
     """
     path = table_path(root, zone, name)
+    if bucket_by:
+        # Dealt by the same key as the buckets, each bucket is written by one task; Spark leaves this out if the rows lie so already.
+        df = df.repartition(bucket_by)
     writer_df = df.repartitionByRange(*partition_by, *cluster_by) if partition_by and cluster_by else df
     writer = writer_df.write.mode(mode).option("compression", "snappy")
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")  # whatever the session's setting
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{zone}`")
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer.bucketBy(buckets, bucket_by).sortBy(bucket_by).option("path", path).saveAsTable(f"{zone}.{name}")
+        return path
     writer.parquet(path)
     if register:
         register_table(df.sparkSession, zone, name, path, df.schema, partition_by)
