@@ -38,12 +38,13 @@ def clean_orders_stream(
     """Upsert every micro-batch of raw orders into the clean orders table by order_id.
 
     The kept row of an order is the first by the other columns, even when the
-    better row arrives in a later micro-batch.
+    better row arrives in a later micro-batch. A micro-batch is written once and
+    the rest of the table stays as it is; read it by `incremental.read_clean_orders`.
     """
     spark = raw_orders.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_raw_orders(spark, table_path, batch)
+        incremental.add_raw_orders(spark, table_path, batch)
 
     return _start(raw_orders.writeStream.foreachBatch(merge), checkpoint, available_now)
 

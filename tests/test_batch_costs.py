@@ -49,3 +49,25 @@ def test_known_orders_are_found_without_collecting_keys(spark, tmp_path, monkeyp
     incremental.merge_raw_orders(spark, f"{tmp_path}/t", raw(range(40, 60), "2023-02-05 10:00:00"))
     assert sent == [["__bucket", "__bits"]]
     assert incremental.read_clean_orders(spark, f"{tmp_path}/t").count() == 60
+
+
+def test_small_batches_leave_the_rest_of_the_table_as_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "WAITING_ARRIVALS", 2)
+    path, folders = f"{tmp_path}/t", [{}]
+    raw = lambda *rows: spark.createDataFrame([(i, c, "created", day, None, None, None, None) for i, c, day in rows], RAW_ORDERS)
+    batches = [
+        [("a", "c5", "2023-01-05 10:00:00"), ("b", "c5", "2023-02-05 10:00:00")],
+        [("a", "c1", "2023-03-05 10:00:00"), ("b", "c9", "2023-02-05 10:00:00")],
+        [("d", "c5", None), ("b", "c2", "2023-02-05 10:00:00")],
+        [("d", "c6", None)],
+    ]
+    wanted = [{"a": "c5", "b": "c5"}, {"a": "c1", "b": "c5"}, {"a": "c1", "b": "c2", "d": "c5"}, {"a": "c1", "b": "c2", "d": "c5"}]
+    for n, (batch, orders) in enumerate(zip(batches, wanted), 1):
+        assert incremental.add_raw_orders(spark, path, raw(*batch)) == n
+        found = incremental.read_clean_orders(spark, path).collect()
+        assert len(found) == len(orders) and {r["order_id"]: r["customer_id"] for r in found} == orders
+        folders.append(listed_parts(spark, path)[1])
+    assert folders[1].items() < folders[2].items()  # nothing was rewritten
+    assert not any(part.startswith(incremental.ARRIVED) for part in folders[3])  # the third merged all
+    changes = incremental.clean_order_changes(spark, path, 1, 3).collect()
+    assert {(r["order_id"], r["change"]) for r in changes} == {("a", "changed"), ("b", "changed"), ("d", "added")}
