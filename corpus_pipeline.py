@@ -51,10 +51,15 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the sampled SentencePiece ids of each text as `pieces`, and as `lossless` whether they decode to it."""
+    """Add the sampled SentencePiece ids of each text as `pieces`, and as `lossless` whether they decode to it.
+
+    The ids are stored before they are decoded: in one pass, each task would hold the batches of two Python workers.
+    """
     with open(jobs.piece_model(), "rb") as file:
         model = file.read()
-    decoded = sampled_pieces.decode_documents(sampled_pieces.encode_documents(docs, model), model)
+    path = fresh_folder(spark, "encoded")
+    sampled_pieces.encode_documents(docs, model).write.parquet(path)
+    decoded = sampled_pieces.decode_documents(spark.read.parquet(path), model)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     kept = [c for c in docs.columns if c not in ("pieces", "lossless")]
     return decoded.select(*kept, "pieces", same.alias("lossless"))

@@ -24,12 +24,13 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from ordersmith.llm.words import mix, with_string
 
 SPACE = "▁"
-SLICE_BYTES = 1 << 21
+#: Texts of so many bytes are encoded at once; the lattice of their words takes up to about 300 times as much.
+SLICE_BYTES = 1 << 19
 LEADING_BITS = 18
 #: Words in a lattice are at most this long; a longer run without spaces is cut between characters.
 LONGEST_WORD = 64
@@ -267,17 +268,17 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
-    """The rows with `decoded`, the text that their `pieces` stand for, behind them; null pieces give null."""
-    kept = encoded.drop("decoded")
-    at = kept.columns.index("pieces")
-    names = [*kept.columns, "decoded"]
+    """The rows with `decoded`, the text that their `pieces` stand for, behind them; null pieces give null.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Only the ids go to Python, not the rest of the rows.
+    """
+
+    @F.arrow_udf("string")
+    def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces.from_model(model, 1.0)
-        for batch in batches:
-            for begin in range(0, len(batch), 500):
-                part = batch.slice(begin, 500)
-                texts = [decode(ids.values.to_numpy(), pieces) if ids.is_valid else None for ids in part.column(at)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=names)
+        for column in columns:
+            for begin in range(0, len(column), 500):
+                part = column.slice(begin, 500)
+                yield pa.array([decode(ids.values.to_numpy(), pieces) if ids.is_valid else None for ids in part], pa.string())
 
-    return kept.mapInArrow(run, StructType([*kept.schema, StructField("decoded", StringType())]))
+    return encoded.drop("decoded").withColumn("decoded", decoded("pieces"))

@@ -42,3 +42,10 @@ def test_no_documents(spark, documents, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_encoding_holds_one_python_worker_per_task(spark, documents, tmp_path):
+    found = corpus_pipeline.encode(spark, documents(["some words", None]), str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("ArrowEvalPython") == 1
+    assert sorted((r["doc_id"], len(r["pieces"]) > 0, r["lossless"]) for r in found.collect()) == [(0, True, True), (1, False, True)]

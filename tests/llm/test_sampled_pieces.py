@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -61,3 +62,15 @@ def test_samples_follow_the_weights(model):
 
 def test_no_documents(documents, model):
     assert sampled_pieces.decode_documents(sampled_pieces.encode_documents(documents([]), model), model).count() == 0
+
+
+def test_texts_encoded_at_once_take_little_memory(model):
+    """Many of these run beside each other on a machine. The words are made up, and hardly any is there twice."""
+    rng = random.Random(17)
+    text = " ".join("".join(rng.choices("etaoinshr", k=9)) for _ in range(sampled_pieces.SLICE_BYTES // 10))
+    pieces = sampled_pieces.Pieces.from_model(model, 1.0)
+    tracemalloc.start()
+    sampled_pieces.encode([text], np.zeros(1, np.uint64), pieces)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
