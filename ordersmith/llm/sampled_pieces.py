@@ -29,13 +29,33 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from ordersmith.llm.words import mix, with_string
 
 SPACE = "▁"
-#: Texts of so many bytes are encoded at once; the lattice of their words takes up to about 300 times as much.
+#: Texts of so many bytes are encoded at once; the lattice of their words takes up to about 250 times as much.
 SLICE_BYTES = 1 << 19
 LEADING_BITS = 18
 #: Words in a lattice are at most this long; a longer run without spaces is cut between characters.
 LONGEST_WORD = 64
 _WORDS = re.compile(rf" {{0,16}}[^ ]{{1,{LONGEST_WORD - 16}}}| {{1,16}}")
 _KEY = np.uint64(0x9E3779B97F4A7C15)
+_LEADING = np.uint64(64 - LEADING_BITS)
+
+
+@dataclass
+class Level:
+    """The pieces of one length in bytes, sorted by their hashes."""
+
+    starts: np.ndarray  # by the leading bits of a hash: whether a piece (1) or the start of a longer piece (2) has them
+    first: np.ndarray  # by the leading bits of a hash: the first piece that has these or higher ones
+    hashes: np.ndarray  # and the highest number behind them
+    ids: np.ndarray
+    weights: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are those of pieces, and the places of these pieces."""
+        at = self.first[hashes >> _LEADING]
+        while (behind := self.hashes[at] < hashes).any():
+            at = at + behind
+        equal = np.flatnonzero(self.hashes[at] == hashes)
+        return equal, at[equal]
 
 
 @dataclass
@@ -43,7 +63,7 @@ class Pieces:
     """A vocabulary with byte fallback, ready for look-ups by the bytes of a piece."""
 
     text: list[bytes]  # what each id stands for in a decoded text
-    by_length: dict[int, tuple[np.ndarray, ...]]  # length: leading hash bits in use, sorted hashes, ids, log weights
+    levels: list[Level]  # of pieces of 1, 2, 3 and more bytes
 
     @classmethod
     @lru_cache(maxsize=4)
@@ -53,148 +73,159 @@ class Pieces:
         Built once for all tasks that a worker process runs.
         """
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        text, found = [], {}
+        text: list[bytes] = []
+        best: dict[bytes, tuple[float, int]] = {}
         for i in range(processor.get_piece_size()):
             piece = processor.id_to_piece(i)
             if processor.is_byte(i):
-                own = bytes([int(piece[3:5], 16)])
                 # Bytes are only the way out where no other piece fits.
-                found.setdefault(1, []).append((_one(own), i, -1000.0))
+                own, weight = bytes([int(piece[3:5], 16)]), -1000.0
             elif processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i):
-                own = b""
+                own, weight = b"", -np.inf
             else:
-                own = piece.replace(SPACE, " ").encode()
-                found.setdefault(len(own), []).append((_one(own), i, -alpha * float(np.log(2 - processor.get_score(i)))))
+                own, weight = piece.replace(SPACE, " ").encode(), -alpha * float(np.log(2 - processor.get_score(i)))
             text.append(own)
-        tables = {}
-        for length, rows in found.items():
-            best: dict[int, tuple[int, float]] = {}
-            for code, i, weight in rows:
-                if code not in best or weight > best[code][1]:
-                    best[code] = (i, weight)
-            codes = sorted(best)
-            known = np.zeros(1 << LEADING_BITS, bool)
-            known[[c >> (64 - LEADING_BITS) for c in codes]] = True
-            tables[length] = (
-                known,
-                np.array(codes, np.uint64),
-                np.array([best[c][0] for c in codes], np.int32),
-                np.array([best[c][1] for c in codes]),
+            if own and (own not in best or weight > best[own][0]):
+                best[own] = (weight, i)
+        levels = []
+        for length in range(1, max(map(len, best)) + 1):
+            own = [piece for piece in best if len(piece) == length]
+            hashes = _hashes(own, length)
+            order = np.argsort(hashes)
+            starts = np.zeros(1 << LEADING_BITS, np.uint8)
+            starts[hashes >> _LEADING] = 1
+            starts[_hashes([piece[:length] for piece in best if len(piece) > length], length) >> _LEADING] |= 2
+            levels.append(
+                Level(
+                    starts,
+                    np.searchsorted(hashes[order] >> _LEADING, np.arange(1 << LEADING_BITS, dtype=np.uint64)).astype(np.int32),
+                    np.append(hashes[order], np.uint64(2**64 - 1)),
+                    np.array([best[piece][1] for piece in own], np.int32)[order],
+                    np.array([best[piece][0] for piece in own], np.float64)[order],
+                )
             )
-        return cls(text, tables)
+        return cls(text, levels)
 
 
-def _rolling(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of `length` bytes from every place on."""
-    out = np.zeros(len(data) - length + 1, np.uint64)
-    for k in range(length):
-        out = (out + data[k : len(data) - length + 1 + k]) * np.uint64(0xD6E8FEB86659FD93)
-        out ^= out >> np.uint64(32)
-    return out
+def _longer(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Hashes of byte strings that are longer by the following byte."""
+    out = (hashes + following) * np.uint64(0xD6E8FEB86659FD93)
+    return out ^ (out >> np.uint64(32))
 
 
-def _one(piece: bytes) -> int:
-    return int(_rolling(np.frombuffer(piece, np.uint8).astype(np.uint64), len(piece))[0])
+def _hashes(pieces: list[bytes], length: int) -> np.ndarray:
+    """Hashes of pieces that all have this length."""
+    out = np.zeros(len(pieces), np.uint64)
+    for column in np.frombuffer(b"".join(pieces), np.uint8).reshape(-1, length).T:
+        out = _longer(out, column)
+    return out
 
 
 class Lattice:
     """All segmentations of some distinct words, with the probability of each last piece at each place.
 
-    Edges are sorted by the place that they end at; an edge's `upto` is the place plus the running
-    total of the probabilities of the edges into it, so one search finds a drawn edge.
+    Words are sorted by length, the longest first, and their bytes stored by place: the first bytes of
+    all words, then all second ones, and so on. Node k < number of words is the start of a word, and the
+    node behind byte i is the number of words + i. So the nodes of one place lie side by side, as do the
+    edges into them, and all words are filtered forward together.
     """
 
-    def __init__(self, words: list[bytes], pieces: Pieces):
-        data = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        self.ends = np.cumsum(lengths)
-        self.starts = self.ends - lengths
-        left = np.repeat(self.ends, lengths) - np.arange(len(data))  # bytes up to the word's end
-        begins, spans, ids, weights = [], [], [], []
-        place, rolled = np.arange(len(data)), np.zeros(len(data), np.uint64)
-        for length in range(1, min(max(pieces.by_length), int(lengths.max())) + 1):
-            # Only places with so many bytes up to their word's end go on.
-            inside = np.flatnonzero(left >= length)
-            place, left, rolled = place[inside], left[inside], rolled[inside]
-            rolled = (rolled + data[place + (length - 1)]) * np.uint64(0xD6E8FEB86659FD93)
-            rolled ^= rolled >> np.uint64(32)
-            if length not in pieces.by_length:
-                continue
-            known, codes, own, weight = pieces.by_length[length]
-            at = np.flatnonzero(known[rolled >> np.uint64(64 - LEADING_BITS)])
-            slot = np.minimum(np.searchsorted(codes, rolled[at]), len(codes) - 1)
-            equal = codes[slot] == rolled[at]
-            at, slot = place[at[equal]], slot[equal]
-            begins.append(at)
-            spans.append(np.full(len(at), length, np.int32))
-            ids.append(own[slot])
-            weights.append(weight[slot])
-        # total[p + word number] is the log weight of all ways from the word's start to byte p.
-        word = np.repeat(np.arange(len(words)), lengths)
-        begin, span = np.concatenate(begins), np.concatenate(spans)
-        source = begin + word[begin]
-        target = source + span
-        order = np.argsort(target, kind="stable")  # merges one sorted run per length
-        source, target = source[order], target[order]
-        weight = np.concatenate(weights)[order]
-        first = np.flatnonzero(np.diff(target, prepend=-1))
-        sizes = np.diff(np.append(first, len(target)))
-        place = (target - (self.starts + np.arange(len(words)))[word[begin[order]]]).astype(np.uint16)
-        total = np.full(len(data) + len(words), -np.inf)
-        total[self.starts + np.arange(len(words))] = 0.0
-        chance = np.empty(len(target))
-        # All words are filtered forward together, one place after the other.
-        by_place = np.argsort(place, kind="stable")
-        bounds = np.searchsorted(place[by_place], np.arange(1, int(lengths.max()) + 2))
-        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            if a == b:
+    def __init__(self, words: pa.StringArray, pieces: Pieces):
+        n = len(words)
+        offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset :][: n + 1].astype(np.int64)
+        lengths = np.diff(offsets)
+        order = np.argsort(-lengths, kind="stable")
+        self.first_node = np.empty(n, np.int64)
+        self.first_node[order] = np.arange(n)
+        # The number of words that have a byte at each place, and where these bytes begin.
+        reach = n - np.cumsum(np.bincount(lengths))[:-1]
+        begins = np.concatenate([[0], np.cumsum(reach)])
+        self.last_node = n + begins[lengths - 1] + self.first_node
+        size = int(begins[-1])
+        raw, origin = np.frombuffer(words.buffers()[2], np.uint8), offsets[:-1][order]
+        data = np.concatenate([raw[origin[:k] + place] for place, k in enumerate(reach.tolist())])
+        # The node in front of each byte, and the byte behind it or `size`.
+        before = np.arange(size) + np.repeat(np.concatenate([[0], n - reach[:-1]]), reach)
+        after = np.full(size, size)
+        after[before[reach[0] :] - n] = np.arange(reach[0], size)
+
+        found = []
+        source, last, hashes = before, np.arange(size), np.zeros(size, np.uint64)
+        for level in pieces.levels:
+            hashes = _longer(hashes, data[last])
+            starts = level.starts[hashes >> _LEADING]
+            at = np.flatnonzero(starts & 1)
+            equal, piece = level.find(hashes[at])
+            at = at[equal]
+            found.append((source[at], last[at], level.ids[piece], level.weights[piece]))
+            # Only places where a longer piece may begin go on, if their word does.
+            on = np.flatnonzero(starts & 2)
+            following = after[last[on]]
+            inside = following < size
+            on, last = on[inside], following[inside]
+            source, hashes = source[on], hashes[on]
+            if not len(last):
+                break
+
+        # Edges are put in the order of the nodes that they lead to, shorter pieces first.
+        into = np.zeros(size, np.int64)
+        for _, last, _, _ in found:
+            into[last] += 1
+        bounds = np.concatenate([[0], np.cumsum(into)])
+        self.source, self.piece, weight = np.empty(bounds[-1], np.int64), np.empty(bounds[-1], np.int32), np.empty(bounds[-1])
+        free = bounds[:-1].copy()
+        for source, last, piece, weights in found:
+            to = free[last]
+            free[last] += 1
+            self.source[to], self.piece[to], weight[to] = source, piece, weights
+
+        # total[node] is the log weight of all ways from the word's start to the node.
+        total = np.full(n + size, -np.inf)
+        total[:n] = 0.0
+        # An edge's `upto` is the running total of the probabilities of the edges into its node.
+        self.upto = np.empty(len(weight))
+        for low, high in zip(begins[:-1].tolist(), begins[1:].tolist()):
+            a, b = bounds[low], bounds[high]
+            ends = low + np.flatnonzero(into[low:high])  # without byte pieces, none ends inside a character
+            if not len(ends):
                 continue
-            edges = by_place[a:b]
-            ways, end = total[source[edges]] + weight[edges], target[edges]
-            group = np.flatnonzero(np.diff(end, prepend=-1))
-            counts = np.diff(np.append(group, b - a))
+            group, counts = bounds[ends] - a, into[ends]
+            ways = total[self.source[a:b]] + weight[a:b]
             top = np.maximum.reduceat(ways, group)
             share = np.exp(ways - np.repeat(top, counts))
             sums = np.add.reduceat(share, group)
-            total[end[group]] = top + np.log(sums)
-            chance[edges] = share / np.repeat(sums, counts)
-        running = np.cumsum(chance)
-        running -= np.repeat(running[first] - chance[first], sizes)
-        running[first + sizes - 1] = 1.0
-        self.upto = running
-        self.edge_from = np.zeros(len(total), np.int64)
-        self.edge_from[target[first]] = first
-        self.edge_to = np.zeros(len(total), np.int64)
-        self.edge_to[target[first]] = first + sizes
-        self.piece, self.source = np.concatenate(ids)[order], source
-        self.first_node = self.starts + np.arange(len(words))
-        self.last_node = self.ends + np.arange(len(words))
+            total[n + ends] = top + np.log(sums)
+            share /= np.repeat(sums, counts)
+            running = np.cumsum(share)
+            self.upto[a:b] = running - np.repeat(running[group] - share[group], counts)
+        self.upto[bounds[1:][into > 0] - 1] = 1.0
+        self.bounds, self.words = bounds, n
 
     def sample(self, word: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of each occurrence of a word, and how many they are. Keys are random 64-bit numbers."""
         node, active = self.last_node[word], np.arange(len(word))
-        found, owners = [], []
+        sizes = np.zeros(len(word), np.int64)
+        steps = []
         while len(active):
             keys = mix(keys + _KEY)
             drawn = (keys >> np.uint64(11)).astype(np.float64) / 2.0**53
-            low, high = self.edge_from[node], self.edge_to[node] - 1
-            while True:  # binary search among the edges into each node
-                open_ = low < high
-                if not open_.any():
-                    break
-                middle = (low + high) >> 1
-                right = self.upto[middle] <= drawn
-                low = np.where(open_ & right, middle + 1, low)
-                high = np.where(open_ & ~right, middle, high)
-            found.append(self.piece[low])
-            owners.append(active)
-            node = self.source[low]
-            going = node != self.first_node[word[active]]
+            edge = self.bounds[node - self.words]
+            open_ = np.flatnonzero(self.upto[edge] <= drawn)
+            while len(open_):  # the few edges into each node, one after the other
+                edge[open_] += 1
+                open_ = open_[self.upto[edge[open_]] <= drawn[open_]]
+            sizes[active] += 1
+            steps.append((active, self.piece[edge]))
+            node = self.source[edge]
+            going = np.flatnonzero(node >= self.words)
             node, active, keys = node[going], active[going], keys[going]
-        owner, piece = np.concatenate(owners), np.concatenate(found)
         # The walk goes backwards: later steps are earlier pieces.
-        order = np.argsort(owner[::-1], kind="stable")
-        return piece[::-1][order], np.bincount(owner, minlength=len(word))
+        free = np.cumsum(sizes)
+        out = np.empty(free[-1], np.int32)
+        for owner, piece in steps:
+            free[owner] -= 1
+            out[free[owner]] = piece
+        return out, sizes
 
 
 def _words(text: str) -> list[str]:
@@ -210,19 +241,19 @@ def _words(text: str) -> list[str]:
 
 def encode(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
     """Sampled ids of each text; a text's key seeds its random numbers."""
-    number: dict[str, int] = {}
-    occurrences: list[int] = []
+    words: list[str] = []
     counts = np.zeros(len(texts), np.int64)
     for i, text in enumerate(texts):
-        words = _words(text)
-        counts[i] = len(words)
-        occurrences += [number.setdefault(w, len(number)) for w in words]
-    if not occurrences:
+        own = _words(text)
+        counts[i] = len(own)
+        words += own
+    if not words:
         return [np.empty(0, np.int32)] * len(texts)
-    word = np.array(occurrences)
+    distinct = pa.array(words, pa.string()).dictionary_encode()
+    word = distinct.indices.to_numpy()
     place = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
     seeds = mix(np.repeat(keys, counts) + place.astype(np.uint64) * _KEY)
-    ids, sizes = Lattice([w.encode() for w in number], pieces).sample(word, seeds)
+    ids, sizes = Lattice(distinct.dictionary, pieces).sample(word, seeds)
     ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
     return [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
 

@@ -1,6 +1,9 @@
 """Round trips of sampled segmentations, their repeatability and their distribution."""
 
+import cProfile
+import io
 import math
+import pstats
 import random
 import tracemalloc
 from collections import Counter
@@ -74,3 +77,27 @@ def test_texts_encoded_at_once_take_little_memory(model):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 200e6
+
+
+def test_words_are_encoded_together(model):
+    """Work on single words in Python takes longer than everything else. The words are made up."""
+    rng = random.Random(18)
+    words = ["".join(rng.choices("etaoinshr", k=6)) for _ in range(20_000)]
+    pieces = sampled_pieces.Pieces.from_model(model, 1.0)
+    profile = cProfile.Profile()
+    found = profile.runcall(sampled_pieces.encode, [" ".join(words)], np.zeros(1, np.uint64), pieces)
+    assert sampled_pieces.decode(found[0], pieces) == " ".join(words)
+    assert pstats.Stats(profile).total_calls < len(words) / 4
+
+
+def test_vocabulary_without_byte_pieces():
+    import sentencepiece
+
+    texts = ["ünï çödé ñandú", "ñañ", "çö ü"]
+    written = io.BytesIO()
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(texts * 20), model_writer=written, model_type="bpe", vocab_size=22, character_coverage=1.0, minloglevel=2
+    )
+    pieces = sampled_pieces.Pieces.from_model(written.getvalue(), 1.0)
+    found = sampled_pieces.encode(texts, np.arange(3, dtype=np.uint64), pieces)
+    assert [sampled_pieces.decode(ids, pieces) for ids in found] == texts
